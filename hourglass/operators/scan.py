@@ -26,6 +26,12 @@ def prefix_sum(df: DataFrame, order: list[Column], value: str, name: str,
     ``order`` must be a total order (add a unique tie-breaker). With
     ``inclusive=False`` the row's own value is left out.
     """
+    return prefix_sums(df, order, {name: value}, inclusive)
+
+
+def prefix_sums(df: DataFrame, order: list[Column], sums: dict[str, str],
+                inclusive: bool = True) -> DataFrame:
+    """Several running sums (output name -> value column) in one sorted pass."""
     ordered = df.orderBy(*order)
     tagged = ordered.select(
         "*",
@@ -34,18 +40,19 @@ def prefix_sum(df: DataFrame, order: list[Column], value: str, name: str,
     )
     within = Window.partitionBy("_part").orderBy("_mid").rowsBetween(
         Window.unboundedPreceding, Window.currentRow if inclusive else -1)
-    local = tagged.withColumn("_local", F.coalesce(F.sum(value).over(within), F.lit(0)))
-    totals = tagged.groupBy("_part").agg(F.sum(value).alias("_total"))
+    names = list(sums)
+    local = tagged.select(
+        "*", *[F.coalesce(F.sum(sums[n]).over(within), F.lit(0)).alias(f"_local_{n}") for n in names])
+    totals = tagged.groupBy("_part").agg(*[F.sum(sums[n]).alias(f"_total_{n}") for n in names])
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         "_part",
-        F.coalesce(F.sum("_total").over(
-            Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .alias("_offset"),
-    )
+        *[F.coalesce(F.sum(f"_total_{n}").over(before), F.lit(0)).alias(f"_offset_{n}") for n in names])
     # One row per partition: the broadcast is bounded by the partition count.
     out = local.join(F.broadcast(offsets), "_part")
-    return out.withColumn(name, F.col("_offset") + F.col("_local")) \
-        .drop("_part", "_mid", "_local", "_offset")
+    for n in names:
+        out = out.withColumn(n, F.col(f"_offset_{n}") + F.col(f"_local_{n}"))
+    return out.drop("_part", "_mid", *[f"_local_{n}" for n in names], *[f"_offset_{n}" for n in names])
 
 
 def global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:

@@ -349,3 +349,92 @@ def active_sessions(spark: SparkSession, source, as_of=DEFAULT_AS_OF) -> DataFra
             .select(F.col("id").alias("session_id"), "project_id", "user_id", "user_name",
                     "user_email", "start_at", secs.alias("active_seconds"))
             .withColumn("active_minutes", C.idiv("active_seconds", 60)))
+
+
+def busy_intervals(spark: SparkSession, source, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each user's time covered by at least one session, as maximal disjoint intervals."""
+    from hourglass.operators.intervals import covered, merge_intervals
+    t = as_tables(spark, source)
+    iv = covered(t.work_sessions.select("id", "user_id", "start_at", "end_at"), as_of)
+    return merge_intervals(iv, "user_id", "start_at", "end", "id")
+
+
+def overlapping_sessions(spark: SparkSession, source, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Pairs of sessions of the same user whose intervals overlap, with the overlap length."""
+    from hourglass.operators.intervals import covered, overlapping_pairs
+    t = as_tables(spark, source)
+    iv = covered(t.work_sessions.select("id", "user_id", "start_at", "end_at"), as_of)
+    return overlapping_pairs(iv, "user_id", "start_at", "end", "id")
+
+
+def session_gaps(spark: SparkSession, source) -> DataFrame:
+    """Idle time between each closed session and the same user's next session (by start, id)."""
+    from hourglass.operators.intervals import successors
+    t = as_tables(spark, source)
+    rows = t.work_sessions.select("id", "user_id", "start_at", "end_at")
+    nxt = successors(rows, "user_id", ["start_at", "id"])
+    return (nxt.filter(F.col("end_at").isNotNull())
+            .select(F.col("id").alias("session_id"), "user_id",
+                    F.col("next_id").alias("next_session_id"),
+                    (C.micros("next_start_at") - C.micros("end_at")).alias("gap_micros")))
+
+
+def peak_concurrency(spark: SparkSession, source, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Largest number of a project's sessions running at once in each UTC day, and when."""
+    from hourglass.operators.intervals import sweep_peaks
+    t = as_tables(spark, source)
+    pieces = day_pieces(t.work_sessions.select("id", "project_id", "start_at", "end_at"), as_of)
+    return sweep_peaks(pieces, ["project_id", "day"], "piece_start", "piece_end", "id")
+
+
+def concurrent_sessions_hourly(spark: SparkSession, source, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Sessions (and distinct users) running at every whole UTC hour up to ``as_of``."""
+    from hourglass.operators.intervals import covered
+    t = as_tables(spark, source)
+    iv = covered(t.work_sessions.select("user_id", "start_at", "end_at"), as_of)
+    first = F.date_trunc("hour", F.col("start_at"))
+    first = F.when(first < F.col("start_at"), first + F.expr("INTERVAL 1 HOUR")).otherwise(first)
+    last = F.date_trunc("hour", F.col("end") - F.expr("INTERVAL 1 MICROSECOND"))
+    last = F.least(last, F.date_trunc("hour", C.ts_lit(as_of)))
+    hours = (iv.select("user_id", first.alias("h0"), last.alias("h1"))
+             .filter(F.col("h0") <= F.col("h1"))
+             .select("user_id", F.explode(F.sequence("h0", "h1", F.expr("INTERVAL 1 HOUR"))).alias("hour")))
+    return hours.groupBy("hour").agg(F.count(F.lit(1)).alias("running"),
+                                     F.countDistinct("user_id").alias("users"))
+
+
+def approx_daily_active_users(spark: SparkSession, source, lg_k: int = 16) -> DataFrame:
+    """Distinct users starting a session per UTC day, estimated with mergeable HLL sketches.
+
+    Sketches are built per task and merged, so a day's users are never
+    gathered in one place; with ``lg_k = 16`` the relative error stays well
+    under 2% and small days are counted exactly.
+    """
+    t = as_tables(spark, source)
+    return (t.work_sessions.groupBy(C.utc_day("start_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("sessions"),
+                 F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("double")
+                 .alias("users_estimate")))
+
+
+def approx_distinct_users_per_project_day(spark: SparkSession, source, lg_k: int = 14) -> DataFrame:
+    """Distinct users per project and UTC day from HLL sketches (exact for small counts)."""
+    t = as_tables(spark, source)
+    return (t.work_sessions.groupBy("project_id", C.utc_day("start_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("sessions"),
+                 F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("double")
+                 .alias("users_estimate")))
+
+
+def approx_heavy_hitter_projects(spark: SparkSession, source, share: float = 0.01) -> DataFrame:
+    """Projects holding at least ``share`` of all sessions with a project.
+
+    Counting per project is partially aggregated in every task, so the shuffle
+    carries at most one row per project and task; the counts are exact, which
+    is within any error bound a sketch would give.
+    """
+    t = as_tables(spark, source)
+    s = t.work_sessions.filter(F.col("project_id").isNotNull())
+    counts = s.groupBy("project_id").agg(F.count(F.lit(1)).alias("est_sessions"))
+    n = s.select(F.count(F.lit(1))).scalar()
+    return counts.filter(F.col("est_sessions") >= n * F.lit(share))

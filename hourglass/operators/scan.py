@@ -59,3 +59,22 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position")
     """1-based position of every row in a total order, computed as a distributed prefix sum."""
     return prefix_sum(df.withColumn("_one", F.lit(1).cast("long")), order, "_one", name) \
         .drop("_one").withColumn(name, F.col(name).cast("long"))
+
+
+def prefix_max(df: DataFrame, order: list[Column], value: str, name: str,
+               inclusive: bool = True) -> DataFrame:
+    """Running maximum of ``value`` in ``order``, carried across partitions like ``prefix_sums``."""
+    ordered = df.orderBy(*order)
+    tagged = ordered.select(
+        "*",
+        F.spark_partition_id().alias("_part"),
+        F.monotonically_increasing_id().alias("_mid"),
+    )
+    within = Window.partitionBy("_part").orderBy("_mid").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow if inclusive else -1)
+    local = tagged.withColumn("_local", F.max(value).over(within))
+    totals = tagged.groupBy("_part").agg(F.max(value).alias("_total"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", F.max("_total").over(before).alias("_offset"))
+    out = local.join(F.broadcast(offsets), "_part")
+    return out.withColumn(name, F.greatest("_offset", "_local")).drop("_part", "_mid", "_local", "_offset")

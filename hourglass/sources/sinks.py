@@ -8,19 +8,32 @@ a fresh sub-folder, so nothing a job did not create is ever overwritten.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    return path
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+
+    A local-mode session without the setting (one machine, so every task sees
+    the same disk) gets a fresh temporary folder, recorded as its checkpoint
+    folder; on a cluster the setting is required.
+    """
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if path:
+        return path
+    if spark.sparkContext.master.startswith("local"):
+        path = tempfile.mkdtemp(prefix="hourglass-")
+        spark.sparkContext.setCheckpointDir(path)
+        return path
+    raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+
+
+def output_dir(spark: SparkSession, out_dir: str | None, job: str) -> str:
+    """``out_dir`` when given, else a fresh run folder for ``job`` under the shared folder."""
+    return out_dir if out_dir is not None else run_dir(spark, job)
 
 
 def run_dir(spark: SparkSession, job: str) -> str:

@@ -69,3 +69,39 @@ def session_replay(source):
         else:
             out[r.seq] = (False, "unknown_op", None)
     return out
+
+
+def login_replay(source, users=None, attempts=None):
+    """Outcome per seq: (user_id, outcome, failed, locked, last_failed), in (ts, seq) order."""
+    users = read(source, "users") if users is None else users
+    attempts = read(source, "login_attempts") if attempts is None else attempts
+    by_email = {e: r for e, r in zip(users["email"], users.itertuples(index=False))}
+    state = {}
+    out = {}
+    day = pd.Timedelta(hours=24)
+    for a in attempts.sort_values(["ts", "seq"]).itertuples(index=False):
+        key = strip_ws(a.email).lower()
+        u = by_email.get(key) if key else None
+        if u is None:
+            out[a.seq] = (None, "unknown", None, None, None)
+            continue
+        st = state.get(u.id, (u.failed_attempts, bool(u.is_locked),
+                              None if pd.isna(u.last_failed_login) else u.last_failed_login))
+        if u.is_active is not True and u.is_active != 1 or pd.isna(u.is_active):
+            out[a.seq] = (u.id, "inactive") + st
+            continue
+        failed, locked, last = st
+        if locked and last is not None and a.ts - last < day:
+            outcome = "locked"
+        elif not a.password_ok:
+            outcome = "wrong_password"
+            failed += 1
+            last = a.ts
+            if failed >= 5:
+                locked, failed = True, 0
+        else:
+            outcome = "success"
+            failed, locked = 0, False
+        state[u.id] = (failed, locked, last)
+        out[a.seq] = (u.id, outcome, failed, locked, last)
+    return out

@@ -105,3 +105,59 @@ def login_replay(source, users=None, attempts=None):
         state[u.id] = (failed, locked, last)
         out[a.seq] = (u.id, outcome, failed, locked, last)
     return out
+
+
+EMAIL_RE = re.compile(r"[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}")
+
+
+def valid_email(e):
+    return e is not None and EMAIL_RE.fullmatch(e) is not None
+
+
+def user_patches(source):
+    """Outcome per seq of the user patches, one at a time in (ts, seq) order."""
+    users = read(source, "users")
+    state = {r.id: {"name": r.name, "email": r.email, "role": r.role, "is_active": r.is_active}
+             for r in users.itertuples(index=False)}
+    reqs = read(source, "user_requests")
+    reqs = reqs[reqs["op"] == "patch"].sort_values(["ts", "seq"])
+    out = {}
+    def given(v):
+        return v is not None and not (isinstance(v, float) and v != v) and v is not pd.NA
+    for r in reqs.itertuples(index=False):
+        actor = state.get(r.actor_id) if given(r.actor_id) else None
+        admin = actor is not None and actor["role"] == "admin"
+        target = state.get(r.user_id) if given(r.user_id) else None
+        name = strip_ws(r.name) if given(r.name) else None
+        email = strip_ws(r.email).lower() if given(r.email) else None
+        role = strip_ws(r.role).lower() if given(r.role) else None
+        active = r.is_active if given(r.is_active) else None
+        if actor is None or (not admin and r.actor_id != r.user_id):
+            reason = "forbidden"
+        elif target is None:
+            reason = "not_found"
+        elif not admin and (role is not None or active is not None):
+            reason = "forbidden"
+        elif name is None and email is None and role is None and active is None:
+            reason = "no_fields"
+        elif name is not None and name == "":
+            reason = "invalid_name"
+        elif name is not None and len(name) > 50:
+            reason = "name_too_long"
+        elif email is not None and (email == "" or not valid_email(email)):
+            reason = "invalid_email"
+        elif email is not None and any(u != r.user_id and s["email"] == email for u, s in state.items()):
+            reason = "email_taken"
+        elif role is not None and role not in ("user", "admin"):
+            reason = "invalid_role"
+        else:
+            reason = None
+        if reason is None:
+            for k, v in (("name", name), ("email", email), ("role", role), ("is_active", active)):
+                if v is not None:
+                    target[k] = v
+            out[r.seq] = (True, None, r.user_id, target["name"], target["email"], target["role"],
+                          None if target["is_active"] is None or target["is_active"] != target["is_active"] else bool(target["is_active"]))
+        else:
+            out[r.seq] = (False, reason, None, None, None, None, None)
+    return out

@@ -161,3 +161,45 @@ def user_patches(source):
         else:
             out[r.seq] = (False, reason, None, None, None, None, None)
     return out
+
+
+def token_replay(source):
+    """Issue and redemption outcomes, one request at a time."""
+    import hashlib
+    users = read(source, "users")
+    by_email = dict(zip(users["email"], users["id"]))
+    roles = dict(zip(users["id"], users["role"]))
+    reqs = read(source, "token_requests").sort_values(["ts", "seq"])
+    led = {}
+    for r in read(source, "reset_tokens").itertuples(index=False):
+        led[bytes(r.token_hash)] = {"user": r.user_id, "issued": r.expires_at - pd.Timedelta(minutes=10),
+                                    "expires": r.expires_at, "used": bool(r.is_used)}
+    issues, redeems = {}, {}
+    for r in reqs[reqs["op"] == "issue"].itertuples(index=False):
+        key = strip_ws(r.email).lower() if r.email is not None else ""
+        if r.actor_id is None or pd.isna(r.actor_id) or roles.get(r.actor_id) != "admin":
+            issues[r.seq] = (False, "forbidden", None)
+        elif key == "":
+            issues[r.seq] = (False, "email_required", None)
+        elif not valid_email(r.email):
+            issues[r.seq] = (False, "invalid_email", None)
+        elif key not in by_email:
+            issues[r.seq] = (False, "unknown_user", None)
+        else:
+            h = hashlib.sha256(r.token.encode()).digest()
+            led[h] = {"user": by_email[key], "issued": r.ts, "expires": r.ts + pd.Timedelta(minutes=10), "used": False}
+            issues[r.seq] = (True, None, by_email[key])
+    for r in reqs[reqs["op"] == "redeem"].itertuples(index=False):
+        e = led.get(hashlib.sha256(r.token.encode()).digest())
+        if e is None:
+            redeems[r.seq] = (False, "unknown_token", None)
+        elif e["used"]:
+            redeems[r.seq] = (False, "used", e["user"])
+        elif r.ts < e["issued"]:
+            redeems[r.seq] = (False, "not_issued", e["user"])
+        elif r.ts >= e["expires"]:
+            redeems[r.seq] = (False, "expired", e["user"])
+        else:
+            e["used"] = True
+            redeems[r.seq] = (True, None, e["user"])
+    return issues, redeems

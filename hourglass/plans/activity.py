@@ -438,3 +438,118 @@ def approx_heavy_hitter_projects(spark: SparkSession, source, share: float = 0.0
     counts = s.groupBy("project_id").agg(F.count(F.lit(1)).alias("est_sessions"))
     n = s.select(F.count(F.lit(1))).scalar()
     return counts.filter(F.col("est_sessions") >= n * F.lit(share))
+
+
+def collaboration_components(spark: SparkSession, source, max_rounds: int = 100) -> DataFrame:
+    """Groups of users linked by shared projects, labelled by their smallest user id.
+
+    Min-label propagation over the user-project graph: a project takes the
+    smallest label of its users, a user the smallest label of its projects, and
+    each label then jumps to its own label's label (path halving). A busy
+    project costs one partially aggregated minimum, never pairs of its users.
+    Each round is checkpointed; the loop stops when no label changes.
+    """
+    t = as_tables(spark, source)
+    s = t.work_sessions
+    edges = (s.filter(F.col("project_id").isNotNull()).select("user_id", "project_id")
+             .distinct().checkpoint())
+    labels = s.select("user_id").distinct().withColumn("label", F.col("user_id")).checkpoint()
+    for _ in range(max_rounds):
+        by_project = (edges.join(labels, "user_id").groupBy("project_id")
+                      .agg(F.min("label").alias("plabel")))
+        via = (edges.join(by_project, "project_id").groupBy("user_id")
+               .agg(F.min("plabel").alias("via")))
+        step = (labels.join(via, "user_id", "left")
+                .select("user_id", F.least("label", F.coalesce("via", "label")).alias("label")))
+        hop = step.select(F.col("user_id").alias("label"), F.col("label").alias("hop"))
+        new = (step.join(hop, "label", "left")
+               .select("user_id", F.least("label", F.coalesce("hop", "label")).alias("label"))
+               .checkpoint())
+        changed = (new.join(labels.withColumnRenamed("label", "old"), "user_id")
+                   .filter(F.col("label") != F.col("old")).limit(1).count())
+        labels = new
+        if changed == 0:
+            break
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "label").select(
+        "user_id", F.col("label").alias("component_id"), "component_size")
+
+
+def forecast_project_hours(spark: SparkSession, source, as_of=DEFAULT_AS_OF,
+                           alpha: float = 0.5) -> DataFrame:
+    """Next week's hours per project: an exponentially weighted mean of its weekly history.
+
+    History is the closed time per ISO week of start, for the weeks before the
+    week holding ``as_of`` (the forecast week). Weeks without sessions count as
+    zero; their weights are summed in closed form, so the series is never
+    expanded. Also reported: the last complete week and the mean of the last four.
+    """
+    t = as_tables(spark, source)
+    target = C.week_start(C.ts_lit(as_of))
+    weekly = (t.work_sessions.filter(F.col("end_at").isNotNull() & F.col("project_id").isNotNull())
+              .withColumn("week", C.week_start("start_at"))
+              .filter(F.col("week") < target)
+              .groupBy("project_id", "week")
+              .agg((C.sum_micros(C.duration_micros("start_at", "end_at")) / F.lit(3.6e9))
+                   .cast("double").alias("hours")))
+    age = (F.datediff(target, F.col("week")) / 7 - 1).cast("int")
+    decay = 1.0 - alpha
+    agg = (weekly.withColumn("age", age)
+           .groupBy("project_id")
+           .agg(F.max("age").alias("oldest"),
+                F.sum(F.col("hours") * F.pow(F.lit(decay), F.col("age"))).alias("weighted"),
+                F.sum(F.when(F.col("age") == 0, F.col("hours")).otherwise(0.0)).alias("last_week_hours"),
+                (F.sum(F.when(F.col("age") < 4, F.col("hours")).otherwise(0.0)) / 4.0).alias("mean_4w_hours")))
+    weights = (F.lit(1.0) - F.pow(F.lit(decay), F.col("oldest") + 1)) / F.lit(alpha)
+    names = t.projects.select(F.col("id").alias("project_id"), F.col("name").alias("project_name"))
+    return (agg.join(names, "project_id", "left")
+            .select("project_id", "project_name", target.alias("week_start"),
+                    (F.col("oldest") + 1).cast("long").alias("history_weeks"),
+                    "last_week_hours", "mean_4w_hours",
+                    (F.col("weighted") / weights).alias("forecast_hours")))
+
+
+def predict_open_session_end(spark: SparkSession, source, as_of=DEFAULT_AS_OF,
+                             min_support: int = 5, accuracy: int = 1000) -> DataFrame:
+    """Expected stop time of each open session from closed sessions like it.
+
+    The typical length is the median closed length of the most specific group
+    with at least ``min_support`` sessions: same user, project and start hour;
+    then user and project; user; project; everyone. Medians come from bounded
+    ``percentile_approx`` sketches, so busy users and projects cost no more
+    memory than quiet ones. A session already running longer than its typical
+    length is flagged ``overdue`` and expected to stop at ``as_of``.
+    """
+    t = as_tables(spark, source)
+    closed = (t.work_sessions.filter(F.col("end_at").isNotNull())
+              .select("user_id", "project_id", F.hour("start_at").alias("hour"),
+                      (C.duration_micros("start_at", "end_at") / F.lit(1e6)).alias("d"))
+              .filter(F.col("d") >= 0))
+    levels = [("user_project_hour", ["user_id", "project_id", "hour"]),
+              ("user_project", ["user_id", "project_id"]), ("user", ["user_id"]),
+              ("project", ["project_id"])]
+    opened = (t.work_sessions.filter(F.col("end_at").isNull())
+              .select(F.col("id").alias("session_id"), "user_id", "project_id", "start_at",
+                      F.hour("start_at").alias("hour")))
+    picks = []
+    for name, keys in levels:
+        stats = (closed.groupBy(*keys)
+                 .agg(F.count(F.lit(1)).alias(f"n_{name}"),
+                      F.percentile_approx("d", 0.5, accuracy).alias(f"m_{name}"))
+                 .filter(F.col(f"n_{name}") >= min_support))
+        opened = opened.join(stats, keys, "left")
+        picks.append(name)
+    overall = closed.agg(F.count(F.lit(1)).alias("n_all"),
+                         F.percentile_approx("d", 0.5, accuracy).alias("m_all"))
+    opened = (opened.withColumn("n_all", overall.select("n_all").scalar())
+              .withColumn("m_all", overall.select("m_all").scalar()))
+    picks.append("all")
+    basis = F.coalesce(*[F.when(F.col(f"m_{p}").isNotNull(), F.lit(p)) for p in picks])
+    median = F.coalesce(*[F.col(f"m_{p}") for p in picks])
+    support = F.coalesce(*[F.when(F.col(f"m_{p}").isNotNull(), F.col(f"n_{p}")) for p in picks])
+    expected = F.timestamp_micros(C.micros("start_at") + (median * 1e6).cast("long"))
+    now = C.ts_lit(as_of)
+    return opened.select(
+        "session_id", "user_id", "project_id", "start_at", basis.alias("basis"),
+        support.cast("long").alias("support"), median.alias("typical_seconds"),
+        F.greatest(expected, now).alias("predicted_end"), (expected < now).alias("overdue"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hourglass.functions import columns as C
 from hourglass.operators.scan import prefix_max, prefix_sums
 from hourglass.sources import as_tables, schemas
-from hourglass.sources.sinks import write_snapshot
+from hourglass.sources.sinks import output_dir, write_snapshot
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -222,14 +222,15 @@ def dedupe_request_logs(spark: SparkSession, source, out_dir: str | None = None)
     a rerun over the same input writes the same rows.
     """
     t = as_tables(spark, source)
+    out = output_dir(spark, out_dir, "dedupe_request_logs")
     stats = []
     for name in schemas.LOGS:
         raw = t.raw(name)
         once = t.log(name)
-        if out_dir is not None:
-            (once.withColumn("day", C.utc_day("ts")).repartition("day")
-             .write.mode("errorifexists").partitionBy("day")
-             .parquet(os.path.join(out_dir, name)))
+        (once.withColumn("day", C.utc_day("ts")).repartition("day")
+         .sortWithinPartitions("seq")
+         .write.mode("errorifexists").partitionBy("day")
+         .parquet(os.path.join(out, name)))
         counts = raw.agg(F.count(F.lit(1)).alias("rows_read"),
                          F.countDistinct("seq").alias("requests"),
                          F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),

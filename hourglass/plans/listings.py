@@ -18,7 +18,11 @@ from hourglass.plans.common import DEFAULT_AS_OF, DEFAULT_VIEWER, Viewer
 from hourglass.plans.reports import scope_to_viewer
 from hourglass.sources import Tables, as_tables
 
-SESSION_ORDER = [F.col("start_at").desc(), F.col("session_id").desc()]
+
+
+def session_order():
+    """Newest first; ties by id, newest id first."""
+    return [F.col("start_at").desc(), F.col("session_id").desc()]
 
 
 def matching_sessions(t: Tables, viewer: Viewer, user_id=None, project_id=None, active=None,
@@ -70,7 +74,7 @@ def list_sessions(spark: SparkSession, source, viewer: Viewer = DEFAULT_VIEWER,
     """A page of sessions, newest first, with user, project and status, and the match count."""
     t = as_tables(spark, source)
     matches = matching_sessions(t, viewer, user_id, project_id, active, search)
-    paged = page_rows(matches, SESSION_ORDER, page, page_size)
+    paged = page_rows(matches, session_order(), page, page_size)
     return with_total(paged, matches).select(*LIST_SESSION_COLUMNS)
 
 

@@ -173,12 +173,15 @@ def cascade_delete(spark: SparkSession, source, user_ids=(), project_ids=(),
     sessions = s.filter(by_user | by_project).withColumn(
         "cause", F.when(by_user, "user").otherwise("project"))
     tokens = t.reset_tokens.filter(F.col("user_id").isin(uid)) if uid else t.reset_tokens.limit(0)
+    def rows(df, table, cause):
+        return df.select(F.lit(table).alias("table_name"), F.col("id").alias("row_id"),
+                         cause.alias("cause"))
+
     removed = _union([
-        users.select(F.lit("users").alias("table_name"), F.col("id").alias("row_id"),
-                     F.lit("direct").alias("cause")),
-        projects.select(F.lit("projects"), F.col("id"), F.lit("direct")),
-        sessions.select(F.lit("work_sessions"), F.col("id"), F.col("cause")),
-        tokens.select(F.lit("reset_tokens"), F.col("id"), F.lit("user")),
+        rows(users, "users", F.lit("direct")),
+        rows(projects, "projects", F.lit("direct")),
+        rows(sessions, "work_sessions", F.col("cause")),
+        rows(tokens, "reset_tokens", F.lit("user")),
     ])
     if out_dir is not None:
         keep = {

@@ -18,14 +18,14 @@ from hourglass.plans.common import DEFAULT_AS_OF
 from hourglass.sources import Tables, as_tables
 from hourglass.sources.sinks import output_dir, write_snapshot
 
-TOKEN_LIFETIME = F.expr("INTERVAL 10 MINUTES")
-
+def token_lifetime():
+    """A token works for 10 minutes after its issue."""
+    return F.expr("INTERVAL 10 MINUTES")
 
 def digest(token) -> F.Column:
     """SHA-256 of the token text (UTF-8) as 32 bytes."""
     return F.unhex(F.sha2(C.col(token), 256))
 
-
 def issue_outcomes(t: Tables) -> DataFrame:
     r = t.token_requests.filter(F.col("op") == "issue").withColumn("_key", C.email_key("email"))
     actors = t.users.select(F.col("id").alias("actor_id"), F.col("role").alias("_role"))
@@ -40,10 +40,9 @@ def issue_outcomes(t: Tables) -> DataFrame:
         "seq", "ts", ok.alias("accepted"), reason.alias("reason"),
         F.when(ok, F.col("_target")).alias("user_id"),
         F.when(ok, digest("token")).alias("token_hash"),
-        F.when(ok, F.col("ts") + TOKEN_LIFETIME).alias("expires_at"),
+        F.when(ok, F.col("ts") + token_lifetime()).alias("expires_at"),
         F.when(ok, F.lit(False)).alias("is_used"))
 
-
 def record_reset_tokens(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:
     """Ledger entries from the log of admin token issues, appended to the ledger under ``out_dir``."""
     t = as_tables(spark, source)
@@ -62,12 +61,11 @@ def record_reset_tokens(spark: SparkSession, source, out_dir: str | None = None)
     return written.select("seq", "accepted", "reason", "user_id", "token_hash", "expires_at",
                           "is_used")
 
-
 def ledger(t: Tables) -> DataFrame:
     """Stored entries (issued 10 minutes before expiry) and entries issued in the log."""
     stored = t.reset_tokens.select(
         "token_hash", "user_id", "expires_at", "is_used",
-        (F.col("expires_at") - TOKEN_LIFETIME).alias("issued_at"), F.lit(False).alias("from_log"),
+        (F.col("expires_at") - token_lifetime()).alias("issued_at"), F.lit(False).alias("from_log"),
         F.col("id").alias("ledger_id"), F.lit(None).cast("long").alias("issue_seq"))
     issued = issue_outcomes(t).filter("accepted").select(
         "token_hash", "user_id", "expires_at", "is_used", F.col("ts").alias("issued_at"),
@@ -80,7 +78,6 @@ def ledger(t: Tables) -> DataFrame:
                                 "ledger_id", "issue_seq")).alias("e"))
             .select("token_hash", "e.*"))
 
-
 def redemption_outcomes(t: Tables, until=None) -> DataFrame:
     """Every redemption decided against the ledger; ``until`` ignores later redemptions."""
     r = t.token_requests.filter(F.col("op") == "redeem")
@@ -102,7 +99,6 @@ def redemption_outcomes(t: Tables, until=None) -> DataFrame:
     return j.select("seq", "ts", reason.isNull().alias("accepted"), reason.alias("reason"),
                     "user_id", "token_hash", "issued_at", "from_log", "ledger_id", "issue_seq")
 
-
 def redeem_reset_tokens(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:
     """Match redemptions to the ledger: a token works once, after issue and strictly before expiry.
 
@@ -129,7 +125,6 @@ def redeem_reset_tokens(spark: SparkSession, source, out_dir: str | None = None)
                     F.when(F.col("reason") == "unknown_token", F.lit(None).cast("long"))
                     .otherwise(F.col("user_id")).alias("user_id"))
 
-
 def outstanding_tokens(spark: SparkSession, source, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Ledger entries still usable at ``as_of`` after every redemption up to it."""
     t = as_tables(spark, source)
@@ -141,7 +136,6 @@ def outstanding_tokens(spark: SparkSession, source, as_of=DEFAULT_AS_OF) -> Data
                     & (F.col("issued_at") <= now) & (now < F.col("expires_at")))
             .select("token_hash", "user_id", "expires_at"))
 
-
 def token_issue_volume(spark: SparkSession, source) -> DataFrame:
     """Issue requests per UTC day, outcome and target user."""
     t = as_tables(spark, source)
@@ -150,7 +144,6 @@ def token_issue_volume(spark: SparkSession, source) -> DataFrame:
                       F.coalesce("reason", F.lit("accepted")).alias("outcome"), "user_id")
             .agg(F.count(F.lit(1)).alias("requests")))
 
-
 def token_redemption_latency(spark: SparkSession, source) -> DataFrame:
     """Time from issue to use for every accepted redemption."""
     t = as_tables(spark, source)

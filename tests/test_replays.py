@@ -83,3 +83,13 @@ def test_increments_resume_after_a_stop(spark, sf_dir, scratch_dir):
     sessions.incremental_session_merge(spark, sf_dir, cuts, resumed_dir, max_increments=2)
     resumed = sessions.incremental_session_merge(spark, sf_dir, cuts, resumed_dir)
     assert sorted(straight.collect()) == sorted(resumed.collect())
+
+
+@pytest.mark.parametrize("sf", SOURCES)
+def test_chain_replay_matches_model(spark, sf):
+    """The pointer-doubling replay, used when one owner is too busy for one task."""
+    from hourglass.sources import as_tables
+    expected = brute.session_replay(_src(sf))
+    got = {r.seq: (r.accepted, r.reason, r.owner_id)
+           for r in sessions.replay_commands(as_tables(spark, _src(sf)), strategy="chain").collect()}
+    assert got == expected

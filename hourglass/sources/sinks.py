@@ -48,8 +48,12 @@ def write_snapshot(df: DataFrame, root: str, partition_by: list[str] | None = No
     new one exists; the previous snapshot is never touched.
     """
     path = os.path.join(root, f"snapshot-{uuid.uuid4().hex[:12]}")
-    writer = df.write.mode("errorifexists")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        # Range-partition by the partition columns first: each task then writes a
+        # contiguous run of partitions (few files per folder), and a large
+        # partition value is still split over several tasks.
+        df = df.repartitionByRange(*partition_by)
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("errorifexists").parquet(path)
     return path

@@ -57,3 +57,17 @@ def write_snapshot(df: DataFrame, root: str, partition_by: list[str] | None = No
     else:
         df.write.mode("errorifexists").parquet(path)
     return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder once and continue from the written copy.
+
+    Used where one intermediate feeds many branches or iterations: it is
+    computed once, and a lost executor re-reads it instead of recomputing its
+    lineage.
+    """
+    shared_dir(df.sparkSession)
+    kept = df.persist()
+    out = kept.checkpoint()
+    kept.unpersist()
+    return out

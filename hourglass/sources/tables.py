@@ -94,8 +94,13 @@ class Tables:
         return self.raw(name)
 
     def log(self, name: str) -> DataFrame:
-        """A request log with one row per ``seq`` (repeated deliveries are copies)."""
-        return self.raw(name).dropDuplicates(["seq"])
+        """A request log with one row per ``seq``.
+
+        Rows sharing a ``seq`` are exact copies (a promise of the logs), so a
+        plain ``distinct`` removes them; it is hash-aggregated map-side, unlike
+        ``dropDuplicates`` on one column, which sorts to keep a first row.
+        """
+        return self.raw(name).distinct()
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):

@@ -93,3 +93,14 @@ def test_chain_replay_matches_model(spark, sf):
     got = {r.seq: (r.accepted, r.reason, r.owner_id)
            for r in sessions.replay_commands(as_tables(spark, _src(sf)), strategy="chain").collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("sf", SOURCES)
+def test_login_path_replay_matches_model(spark, sf):
+    """The pointer-doubling lockout replay, used when one account is too busy for one task."""
+    from hourglass.sources import as_tables
+    expected = {k: v[:4] + (_ts(v[4]),) for k, v in brute.login_replay(_src(sf)).items()}
+    rows = accounts.login_outcomes(as_tables(spark, _src(sf)), strategy="chain").collect()
+    got = {r.seq: (r.user_id, r.outcome, r.failed_attempts, r.is_locked, _ts(r.last_failed_login))
+           for r in rows}
+    assert got == expected

@@ -37,25 +37,30 @@ def check_page(page: int | None, page_size: int) -> None:
         raise ValueError(f"page_size must be between 1 and {MAX_PAGE_SIZE}")
 
 
-def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+def number_rows(df: DataFrame, order: list[Column], name: str = "position",
+                total: str | None = None) -> DataFrame:
     """Add a 1-based ``position`` in ``order`` (a total order) without a one-task window."""
-    return global_position(df, order, name)
+    return global_position(df, order, name, total)
 
 
 def page_rows(df: DataFrame, order: list[Column], page: int | None,
-              page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
-    """Positions ``(page-1)*page_size+1 .. page*page_size``, or every row when ``page`` is None."""
+              page_size: int = DEFAULT_PAGE_SIZE, total: str = "total_records") -> DataFrame:
+    """Positions ``(page-1)*page_size+1 .. page*page_size``, or every row when ``page`` is None.
+
+    ``total`` (the number of matches) is attached to every row: for the whole
+    listing from the numbering itself, for a page by one count of the matches.
+    """
     check_page(page, page_size)
     if page is None:
-        return number_rows(df, order)
+        return number_rows(df, order, total=total)
     skip = (page - 1) * page_size
     if skip + page_size > TOP_K_LIMIT:
-        numbered = number_rows(df, order)
+        numbered = number_rows(df, order, total=total)
         return numbered.filter(F.col("position").between(skip + 1, skip + page_size))
     top = df.orderBy(*order).limit(skip + page_size)
     # At most page * page_size rows remain; numbering them in one task is bounded.
     numbered = top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("long"))
-    return numbered.filter(F.col("position") > skip)
+    return with_total(numbered.filter(F.col("position") > skip), df, total)
 
 
 def with_total(page: DataFrame, matches: DataFrame, name: str = "total_records") -> DataFrame:

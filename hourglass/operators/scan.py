@@ -30,8 +30,12 @@ def prefix_sum(df: DataFrame, order: list[Column], value: str, name: str,
 
 
 def prefix_sums(df: DataFrame, order: list[Column], sums: dict[str, str],
-                inclusive: bool = True) -> DataFrame:
-    """Several running sums (output name -> value column) in one sorted pass."""
+                inclusive: bool = True, totals: dict[str, str] | None = None) -> DataFrame:
+    """Several running sums (output name -> value column) in one sorted pass.
+
+    ``totals`` (output name -> a name in ``sums``) also attaches the grand total
+    of that sum to every row, read off the same per-partition table.
+    """
     ordered = df.orderBy(*order)
     tagged = ordered.select(
         "*",
@@ -41,13 +45,17 @@ def prefix_sums(df: DataFrame, order: list[Column], sums: dict[str, str],
     within = Window.partitionBy("_part").orderBy("_mid").rowsBetween(
         Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     names = list(sums)
+    totals_wanted = totals
     local = tagged.select(
         "*", *[F.coalesce(F.sum(sums[n]).over(within), F.lit(0)).alias(f"_local_{n}") for n in names])
     totals = tagged.groupBy("_part").agg(*[F.sum(sums[n]).alias(f"_total_{n}") for n in names])
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy(F.lit(0))
     offsets = totals.select(
         "_part",
-        *[F.coalesce(F.sum(f"_total_{n}").over(before), F.lit(0)).alias(f"_offset_{n}") for n in names])
+        *[F.coalesce(F.sum(f"_total_{n}").over(before), F.lit(0)).alias(f"_offset_{n}") for n in names],
+        *[F.sum(f"_total_{sums_name}").over(everything).alias(out)
+          for out, sums_name in (totals_wanted or {}).items()])
     # One row per partition: the broadcast is bounded by the partition count.
     out = local.join(F.broadcast(offsets), "_part")
     for n in names:
@@ -55,10 +63,16 @@ def prefix_sums(df: DataFrame, order: list[Column], sums: dict[str, str],
     return out.drop("_part", "_mid", *[f"_local_{n}" for n in names], *[f"_offset_{n}" for n in names])
 
 
-def global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """1-based position of every row in a total order, computed as a distributed prefix sum."""
-    return prefix_sum(df.withColumn("_one", F.lit(1).cast("long")), order, "_one", name) \
-        .drop("_one").withColumn(name, F.col(name).cast("long"))
+def global_position(df: DataFrame, order: list[Column], name: str = "position",
+                    total: str | None = None) -> DataFrame:
+    """1-based position of every row in a total order, computed as a distributed prefix sum.
+
+    With ``total``, the number of rows is attached too, without a second pass.
+    """
+    out = prefix_sums(df.withColumn("_one", F.lit(1).cast("long")), order, {name: "_one"},
+                      totals={total: name} if total else None).drop("_one")
+    out = out.withColumn(name, F.col(name).cast("long"))
+    return out.withColumn(total, F.col(total).cast("long")) if total else out
 
 
 def prefix_max(df: DataFrame, order: list[Column], value: str, name: str,

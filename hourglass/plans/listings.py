@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.functions import columns as C
-from hourglass.operators.paging import (DEFAULT_PAGE_SIZE, check_page, number_rows, page_rows,
-                                        with_total)
+from hourglass.operators.paging import DEFAULT_PAGE_SIZE, check_page, number_rows, page_rows
 from hourglass.plans.common import DEFAULT_AS_OF, DEFAULT_VIEWER, Viewer
 from hourglass.plans.reports import scope_to_viewer
 from hourglass.sources import Tables, as_tables
@@ -74,8 +73,7 @@ def list_sessions(spark: SparkSession, source, viewer: Viewer = DEFAULT_VIEWER,
     """A page of sessions, newest first, with user, project and status, and the match count."""
     t = as_tables(spark, source)
     matches = matching_sessions(t, viewer, user_id, project_id, active, search)
-    paged = page_rows(matches, session_order(), page, page_size)
-    return with_total(paged, matches).select(*LIST_SESSION_COLUMNS)
+    return page_rows(matches, session_order(), page, page_size).select(*LIST_SESSION_COLUMNS)
 
 
 def session_page_metadata(spark: SparkSession, source, viewer: Viewer = DEFAULT_VIEWER,
@@ -128,8 +126,7 @@ def list_users(spark: SparkSession, source, viewer: Viewer = DEFAULT_VIEWER, sea
     if role is not None:
         u = u.filter(F.col("role") == F.lit(role))
     matches = u.select("id", "name", "email", "role", "is_active", "created_at", "updated_at")
-    paged = page_rows(matches, order, page, page_size)
-    return with_total(paged, matches).select(
+    return page_rows(matches, order, page, page_size).select(
         "position", "total_records", "id", "name", "email", "role", "is_active", "created_at",
         "updated_at")
 
@@ -183,7 +180,8 @@ def project_overview(spark: SparkSession, source, viewer: Viewer = DEFAULT_VIEWE
     out = out.select("project_id", "name", "status_id", "status_name", "total_seconds",
                      C.format_minutes("total_seconds").alias("total_durations"),
                      active.alias("active_sessions"))
-    numbered = number_rows(out, [F.col("name").asc_nulls_last(), F.col("project_id").asc()])
-    return with_total(numbered, out, "project_count").select(
+    numbered = number_rows(out, [F.col("name").asc_nulls_last(), F.col("project_id").asc()],
+                           total="project_count")
+    return numbered.select(
         "position", "project_count", "project_id", "name", "status_id", "status_name",
         "total_seconds", "total_durations", "active_sessions")

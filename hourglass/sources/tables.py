@@ -32,9 +32,10 @@ def pin_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def _path(source: str, name: str) -> str:
+def _path(spark: SparkSession, source: str, name: str) -> str:
+    from hourglass.sources import files
     file = os.path.join(source, f"{name}.parquet")
-    return file if os.path.exists(file) or "://" in source else os.path.join(source, name)
+    return file if files.exists(spark, file) else os.path.join(source, name)
 
 
 def read_with_schema(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -84,7 +85,7 @@ class Tables:
             return self._frames[name]
         if self.source is None:
             raise KeyError(f"table {name!r} was not given and no source path is set")
-        df = read_with_schema(self.spark, _path(self.source, name), schemas.ALL[name])
+        df = read_with_schema(self.spark, _path(self.spark, self.source, name), schemas.ALL[name])
         if name == "users":
             df = _finish_users(df)
         self._frames[name] = df

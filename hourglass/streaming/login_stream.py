@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from hourglass.functions import columns as C
 from hourglass.operators import login_replay
-from hourglass.sources import Tables, schemas
+from hourglass.sources import Tables, files, schemas
 from hourglass.streaming.session_stream import DEFAULT_LATENESS_MICROS, _versioned
 from hourglass.streaming.state import BatchMeta, UpsertLog
 
@@ -48,7 +48,7 @@ class LoginStream:
                                   ACCOUNT_STATE)
         self.pending_path = os.path.join(out, "state", "pending")
         self.alerts_path = os.path.join(out, "alerts")
-        self.meta = BatchMeta(os.path.join(out, "state", "meta"))
+        self.meta = BatchMeta(self.spark, os.path.join(out, "state", "meta"))
 
     def users_view(self, before: int) -> DataFrame:
         """Users with the settled lock state in place of the stored one."""
@@ -106,6 +106,6 @@ class LoginStream:
         return self.outcomes.current().select(*OUTCOMES.fieldNames())
 
     def alerts(self) -> DataFrame:
-        if not os.path.isdir(self.alerts_path):
+        if not files.is_dir(self.spark, self.alerts_path):
             return self.spark.createDataFrame([], ALERTS)
         return self.spark.read.schema(ALERTS).parquet(self.alerts_path).select(*ALERTS.fieldNames())

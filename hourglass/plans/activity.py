@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourglass.functions import columns as C
+from hourglass.operators.intervals import (covered, merge_intervals, overlapping_pairs, successors,
+                                           sweep_peaks)
+from hourglass.operators.quantiles import exact_quantiles
 from hourglass.plans.common import DEFAULT_AS_OF
 from hourglass.sources import as_tables
 
@@ -167,7 +170,6 @@ def _closed_seconds(t):
 
 def duration_quantiles(spark: SparkSession, source) -> DataFrame:
     """Exact median and 90th percentile (linear interpolation) of closed session length per project."""
-    from hourglass.operators.quantiles import exact_quantiles
     t = as_tables(spark, source)
     q = exact_quantiles(_closed_seconds(t), "project_id", "d", {"median_seconds": 0.5,
                                                                 "p90_seconds": 0.9})
@@ -353,7 +355,6 @@ def active_sessions(spark: SparkSession, source, as_of=DEFAULT_AS_OF) -> DataFra
 
 def busy_intervals(spark: SparkSession, source, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Each user's time covered by at least one session, as maximal disjoint intervals."""
-    from hourglass.operators.intervals import covered, merge_intervals
     t = as_tables(spark, source)
     iv = covered(t.work_sessions.select("id", "user_id", "start_at", "end_at"), as_of)
     return merge_intervals(iv, "user_id", "start_at", "end", "id")
@@ -361,7 +362,6 @@ def busy_intervals(spark: SparkSession, source, as_of=DEFAULT_AS_OF) -> DataFram
 
 def overlapping_sessions(spark: SparkSession, source, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Pairs of sessions of the same user whose intervals overlap, with the overlap length."""
-    from hourglass.operators.intervals import covered, overlapping_pairs
     t = as_tables(spark, source)
     iv = covered(t.work_sessions.select("id", "user_id", "start_at", "end_at"), as_of)
     return overlapping_pairs(iv, "user_id", "start_at", "end", "id")
@@ -369,7 +369,6 @@ def overlapping_sessions(spark: SparkSession, source, as_of=DEFAULT_AS_OF) -> Da
 
 def session_gaps(spark: SparkSession, source) -> DataFrame:
     """Idle time between each closed session and the same user's next session (by start, id)."""
-    from hourglass.operators.intervals import successors
     t = as_tables(spark, source)
     rows = t.work_sessions.select("id", "user_id", "start_at", "end_at")
     nxt = successors(rows, "user_id", ["start_at", "id"])
@@ -381,7 +380,6 @@ def session_gaps(spark: SparkSession, source) -> DataFrame:
 
 def peak_concurrency(spark: SparkSession, source, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Largest number of a project's sessions running at once in each UTC day, and when."""
-    from hourglass.operators.intervals import sweep_peaks
     t = as_tables(spark, source)
     pieces = day_pieces(t.work_sessions.select("id", "project_id", "start_at", "end_at"), as_of)
     return sweep_peaks(pieces, ["project_id", "day"], "piece_start", "piece_end", "id")
@@ -389,7 +387,6 @@ def peak_concurrency(spark: SparkSession, source, as_of=DEFAULT_AS_OF) -> DataFr
 
 def concurrent_sessions_hourly(spark: SparkSession, source, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Sessions (and distinct users) running at every whole UTC hour up to ``as_of``."""
-    from hourglass.operators.intervals import covered
     t = as_tables(spark, source)
     iv = covered(t.work_sessions.select("user_id", "start_at", "end_at"), as_of)
     first = F.date_trunc("hour", F.col("start_at"))

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourglass.sources import schemas
+from hourglass.sources.files import exists as file_exists
 
 
 def pin_utc(spark: SparkSession) -> None:
@@ -33,9 +34,8 @@ def pin_utc(spark: SparkSession) -> None:
 
 
 def _path(spark: SparkSession, source: str, name: str) -> str:
-    from hourglass.sources import files
     file = os.path.join(source, f"{name}.parquet")
-    return file if files.exists(spark, file) else os.path.join(source, name)
+    return file if file_exists(spark, file) else os.path.join(source, name)
 
 
 def read_with_schema(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

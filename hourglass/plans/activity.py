@@ -21,6 +21,7 @@ from hourglass.operators.intervals import (covered, merge_intervals, overlapping
 from hourglass.operators.quantiles import exact_quantiles
 from hourglass.plans.common import DEFAULT_AS_OF
 from hourglass.sources import as_tables
+from hourglass.sources.sinks import materialize
 
 
 def _sessions_with_duration(t, as_of):
@@ -448,9 +449,9 @@ def collaboration_components(spark: SparkSession, source, max_rounds: int = 100)
     """
     t = as_tables(spark, source)
     s = t.work_sessions
-    edges = (s.filter(F.col("project_id").isNotNull()).select("user_id", "project_id")
-             .distinct().checkpoint())
-    labels = s.select("user_id").distinct().withColumn("label", F.col("user_id")).checkpoint()
+    edges = materialize(s.filter(F.col("project_id").isNotNull()).select("user_id", "project_id")
+                        .distinct())
+    labels = materialize(s.select("user_id").distinct().withColumn("label", F.col("user_id")))
     for _ in range(max_rounds):
         by_project = (edges.join(labels, "user_id").groupBy("project_id")
                       .agg(F.min("label").alias("plabel")))
@@ -459,9 +460,8 @@ def collaboration_components(spark: SparkSession, source, max_rounds: int = 100)
         step = (labels.join(via, "user_id", "left")
                 .select("user_id", F.least("label", F.coalesce("via", "label")).alias("label")))
         hop = step.select(F.col("user_id").alias("label"), F.col("label").alias("hop"))
-        new = (step.join(hop, "label", "left")
-               .select("user_id", F.least("label", F.coalesce("hop", "label")).alias("label"))
-               .checkpoint())
+        new = materialize(step.join(hop, "label", "left")
+                          .select("user_id", F.least("label", F.coalesce("hop", "label")).alias("label")))
         changed = (new.join(labels.withColumnRenamed("label", "old"), "user_id")
                    .filter(F.col("label") != F.col("old")).limit(1).count())
         labels = new

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from hourglass.functions import columns as C
 from hourglass.operators.scan import global_position
 from hourglass.sources import Tables, as_tables
-from hourglass.sources.sinks import output_dir, write_snapshot
+from hourglass.sources.sinks import materialize, output_dir, write_snapshot
 
 ORDER = ["ts", "seq"]
 
@@ -190,8 +190,7 @@ def patch_outcomes(t: Tables, max_rounds: int = 50) -> DataFrame:
         roles = _timeline(stored_roles, role_events, "role_c")
         emails = _timeline(stored_emails, email_events, "email_c")
         decided = _decide(p, roles, emails)
-        now = decided.filter("accepted").select("seq", "ts", "target", "role_c", "email_c") \
-            .checkpoint()
+        now = materialize(decided.filter("accepted").select("seq", "ts", "target", "role_c", "email_c"))
         if accepted is not None:
             changed = (now.select("seq").exceptAll(accepted.select("seq")).count()
                        + accepted.select("seq").exceptAll(now.select("seq")).count())
@@ -270,7 +269,7 @@ def admin_grant_lineage(spark: SparkSession, source, max_depth: int = 1000) -> D
     before = (g.join(roles, "user")
               .filter(_during(F.col("_at"), F.col("at"), F.col("until")))
               .filter(F.col("v") != "admin"))
-    grants = before.select("seq", "ts", "user", "granter", "_at").checkpoint()
+    grants = materialize(before.select("seq", "ts", "user", "granter", "_at"))
     originals = t.users.filter(F.col("role") == "admin").select(F.col("id").alias("cur"),
                                                                  F.lit(True).alias("_orig"))
     last = (grants.groupBy("user").agg(F.max(F.struct("_at", "granter")).alias("l"))
@@ -286,15 +285,14 @@ def admin_grant_lineage(spark: SparkSession, source, max_depth: int = 1000) -> D
                 .join(grants.withColumnRenamed("user", "cur"), "cur")
                 .filter(F.col("_at") < F.col("cur_at"))
                 .groupBy("user_id").agg(F.max(F.struct("_at", "granter")).alias("p")))
-        chain = (chain.join(prev, "user_id", "left")
+        chain = materialize(chain.join(prev, "user_id", "left")
                  .select("user_id", "granted_by", "granted_at",
                          F.when(F.col("p").isNotNull(), F.col("p.granter")).otherwise(F.col("cur"))
                          .alias("cur"),
                          F.when(F.col("p").isNotNull(), F.col("p._at")).otherwise(F.col("cur_at"))
                          .alias("cur_at"),
                          (F.col("depth") + F.col("p").isNotNull().cast("int")).alias("depth"),
-                         (F.col("done") | F.col("p").isNull()).alias("done"))
-                 .checkpoint())
+                         (F.col("done") | F.col("p").isNull()).alias("done")))
         if chain.filter(~F.col("done")).limit(1).count() == 0:
             break
     return chain.select("user_id", "granted_by", "granted_at", F.col("cur").alias("root_id"),

@@ -550,3 +550,38 @@ def predict_open_session_end(spark: SparkSession, source, as_of=DEFAULT_AS_OF,
         "session_id", "user_id", "project_id", "start_at", basis.alias("basis"),
         support.cast("long").alias("support"), median.alias("typical_seconds"),
         F.greatest(expected, now).alias("predicted_end"), (expected < now).alias("overdue"))
+
+
+def week_pieces(intervals: DataFrame, start: str, end: str) -> DataFrame:
+    """Split intervals ``[start, end)`` at Monday 00:00 UTC; adds ``week_start``, ``piece_start``, ``piece_end``."""
+    last = C.week_start(F.col(end) - F.expr("INTERVAL 1 MICROSECOND"))
+    s = intervals.withColumn("week_start", F.explode(F.sequence(
+        C.week_start(start), last, F.expr("INTERVAL 7 DAYS"))))
+    w0 = F.to_timestamp(F.col("week_start"))
+    w1 = F.to_timestamp(F.date_add(F.col("week_start"), 7))
+    return (s.withColumn("piece_start", F.greatest(F.col(start), w0))
+            .withColumn("piece_end", F.least(F.col(end), w1)))
+
+
+def weekly_user_utilization(spark: SparkSession, source, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per user and ISO week: time logged, time busy (covered by any session) and time double-booked.
+
+    Sessions cover ``[start_at, end)`` with open sessions running to ``as_of``
+    (empty and backwards ones cover nothing) and are split at week boundaries.
+    ``logged_micros`` sums the sessions' parts in the week, ``busy_micros`` the
+    union of them (merged with the distributed interval merge), so
+    ``double_booked_micros`` is the time counted twice by overlapping sessions.
+    """
+    t = as_tables(spark, source)
+    iv = covered(t.work_sessions.select("id", "user_id", "start_at", "end_at"), as_of)
+    logged = (week_pieces(iv, "start_at", "end")
+              .groupBy("user_id", "week_start")
+              .agg(F.count(F.lit(1)).alias("sessions"),
+                   F.sum(C.micros("piece_end") - C.micros("piece_start")).alias("logged_micros")))
+    merged = merge_intervals(iv, "user_id", "start_at", "end", "id")
+    busy = (week_pieces(merged, "interval_start", "interval_end")
+            .groupBy("user_id", "week_start")
+            .agg(F.sum(C.micros("piece_end") - C.micros("piece_start")).alias("busy_micros")))
+    return (logged.join(busy, ["user_id", "week_start"])
+            .select("user_id", "week_start", "sessions", "logged_micros", "busy_micros",
+                    (F.col("logged_micros") - F.col("busy_micros")).alias("double_booked_micros")))

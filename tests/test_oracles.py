@@ -36,6 +36,7 @@ QUERIES = {
     "concurrent_sessions_hourly": activity.concurrent_sessions_hourly,
     "approx_heavy_hitter_projects": activity.approx_heavy_hitter_projects,
     "note_word_counts": activity.note_word_counts,
+    "weekly_user_utilization": activity.weekly_user_utilization,
     "list_sessions": listings.list_sessions,
     "session_page_metadata": listings.session_page_metadata,
     "list_users": listings.list_users,

@@ -33,53 +33,85 @@ def load_tables(spark: SparkSession, source) -> DataFrame:
     ])
 
 
+def _repeated(df: DataFrame, column: str, flag: str) -> DataFrame:
+    """Values of ``column`` held by more than one row, flagged ``flag``."""
+    return (df.filter(F.col(column).isNotNull()).groupBy(column)
+            .agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+            .select(column, F.lit(True).alias(flag)))
+
+
+def _known(df: DataFrame, column: str, flag: str) -> DataFrame:
+    return df.select(F.col("id").alias(column), F.lit(True).alias(flag)).distinct()
+
+
+def _violations(table: str, rows: DataFrame, checks: dict) -> DataFrame:
+    """One pass over ``rows``: one output row per (row, broken check)."""
+    broken = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in checks.items()])
+    return (rows.select(F.lit(table).alias("table_name"), F.explode(broken).alias("constraint_name"),
+                        F.col("id").cast("long").alias("row_id"))
+            .filter(F.col("constraint_name").isNotNull()))
+
+
 def check_constraints(spark: SparkSession, source) -> DataFrame:
-    """Every row breaking a key, uniqueness, reference, not-null, length, check or one-open-session rule."""
-    t = as_tables(spark, source)
-    out: list[DataFrame] = []
-
-    def emit(table: str, constraint: str, rows: DataFrame, id_col: str = "id"):
-        out.append(rows.select(F.lit(table).alias("table_name"),
-                               F.lit(constraint).alias("constraint_name"),
-                               F.col(id_col).cast("long").alias("row_id")))
-
-    def repeated(df: DataFrame, column: str) -> DataFrame:
-        dup = df.groupBy(column).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
-        return df.join(dup.select(column), column, "left_semi")
-
-    not_null = {
-        "users": ["name", "email", "role", "is_locked", "failed_attempts"],
-        "projects": ["status_id"],
-        "work_sessions": ["user_id", "start_at"],
-        "reset_tokens": ["user_id", "token_hash", "expires_at", "is_used"],
-        "statuses": ["name"],
-    }
-    for name in schemas.STATE_TABLES:
-        df = t.table(name)
-        emit(name, "pk", df.filter(F.col("id").isNull()).unionByName(repeated(df, "id")))
-        cond = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in not_null[name]])
-        emit(name, "not_null", df.filter(cond))
+    """Every row breaking a key, uniqueness, reference, not-null, length, check or one-open-session rule.
 
+    Each table is read once for its row checks; keys that must be unique and
+    the users with several open sessions are found by one aggregation each and
+    joined back as flags, references by joins to the parent keys.
+    """
+    t = as_tables(spark, source)
     users, projects, statuses = t.users, t.projects, t.statuses
     sessions, tokens = t.work_sessions, t.reset_tokens
-    emit("users", "unique_email", repeated(users.filter(F.col("email").isNotNull()), "email"))
-    emit("statuses", "unique_status_name", repeated(statuses.filter(F.col("name").isNotNull()), "name"))
-    emit("reset_tokens", "unique_token_hash",
-         repeated(tokens.filter(F.col("token_hash").isNotNull()), "token_hash"))
-    emit("users", "name_length", users.filter(F.length("name") > 50))
-    emit("projects", "name_length", projects.filter(F.length("name") > 255))
-    emit("users", "email_length", users.filter(F.length("email") > 255))
-    emit("users", "failed_attempts_non_negative", users.filter(F.col("failed_attempts") < 0))
-    user_ids = users.select(F.col("id").alias("user_id"))
-    emit("work_sessions", "fk_user", sessions.join(user_ids, "user_id", "left_anti"))
-    emit("reset_tokens", "fk_user", tokens.join(user_ids, "user_id", "left_anti"))
-    emit("work_sessions", "fk_project",
-         sessions.filter(F.col("project_id").isNotNull())
-         .join(projects.select(F.col("id").alias("project_id")), "project_id", "left_anti"))
-    emit("projects", "fk_status",
-         projects.join(statuses.select(F.col("id").alias("status_id")), "status_id", "left_anti"))
-    open_sessions = sessions.filter(F.col("end_at").isNull())
-    emit("work_sessions", "one_open_session", repeated(open_sessions, "user_id"))
+    c = F.col
+
+    u = (users.join(_repeated(users, "id", "_dup"), "id", "left")
+         .join(_repeated(users, "email", "_dup_email"), "email", "left"))
+    out = [_violations("users", u, {
+        "pk": c("id").isNull() | c("_dup"),
+        "not_null": (c("name").isNull() | c("email").isNull() | c("role").isNull()
+                     | c("is_locked").isNull() | c("failed_attempts").isNull()),
+        "unique_email": c("_dup_email"),
+        "name_length": F.length("name") > 50,
+        "email_length": F.length("email") > 255,
+        "failed_attempts_non_negative": c("failed_attempts") < 0,
+    })]
+
+    st = (statuses.join(_repeated(statuses, "id", "_dup"), "id", "left")
+          .join(_repeated(statuses, "name", "_dup_name"), "name", "left"))
+    out.append(_violations("statuses", st, {
+        "pk": c("id").isNull() | c("_dup"), "not_null": c("name").isNull(),
+        "unique_status_name": c("_dup_name")}))
+
+    p = (projects.join(_repeated(projects, "id", "_dup"), "id", "left")
+         .join(_known(statuses, "status_id", "_status_ok"), "status_id", "left"))
+    out.append(_violations("projects", p, {
+        "pk": c("id").isNull() | c("_dup"), "not_null": c("status_id").isNull(),
+        "name_length": F.length("name") > 255,
+        "fk_status": c("status_id").isNotNull() & c("_status_ok").isNull()}))
+
+    open_multi = (sessions.filter(c("end_at").isNull()).groupBy("user_id")
+                  .agg(F.count(F.lit(1)).alias("_n")).filter(c("_n") > 1)
+                  .select("user_id", F.lit(True).alias("_multi")))
+    w = (sessions.join(_repeated(sessions, "id", "_dup"), "id", "left")
+         .join(_known(users, "user_id", "_user_ok"), "user_id", "left")
+         .join(_known(projects, "project_id", "_project_ok"), "project_id", "left")
+         .join(open_multi, "user_id", "left"))
+    out.append(_violations("work_sessions", w, {
+        "pk": c("id").isNull() | c("_dup"),
+        "not_null": c("user_id").isNull() | c("start_at").isNull(),
+        "fk_user": c("user_id").isNotNull() & c("_user_ok").isNull(),
+        "fk_project": c("project_id").isNotNull() & c("_project_ok").isNull(),
+        "one_open_session": c("end_at").isNull() & c("_multi")}))
+
+    r = (tokens.join(_repeated(tokens, "id", "_dup"), "id", "left")
+         .join(_repeated(tokens, "token_hash", "_dup_hash"), "token_hash", "left")
+         .join(_known(users, "user_id", "_user_ok"), "user_id", "left"))
+    out.append(_violations("reset_tokens", r, {
+        "pk": c("id").isNull() | c("_dup"),
+        "not_null": (c("user_id").isNull() | c("token_hash").isNull() | c("expires_at").isNull()
+                     | c("is_used").isNull()),
+        "unique_token_hash": c("_dup_hash"),
+        "fk_user": c("user_id").isNotNull() & c("_user_ok").isNull()}))
     return _union(out)
 
 

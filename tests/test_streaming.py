@@ -129,3 +129,17 @@ def test_restart_resumes_without_loss_or_repeats(spark, sf_dir, batch):
     same(jobs.track_sessions(spark, source, out_dir=out, files_per_batch=1), outcomes)
     feed = jobs.live_event_feed(spark, source, out_dir=feed_out, files_per_batch=1)
     assert feed.count() == feed.dropDuplicates(["subscriber_id", "type", "session_id"]).count()
+
+
+def test_compacted_upsert_log_reads_like_the_full_history(spark, scratch_dir):
+    from pyspark.sql import types as T
+    from hourglass.streaming.state import UpsertLog
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
+    plain = UpsertLog(spark, os.path.join(scratch_dir, "plain"), ["k"], schema, compact_every=0)
+    packed = UpsertLog(spark, os.path.join(scratch_dir, "packed"), ["k"], schema, compact_every=2)
+    for b in range(7):
+        rows = spark.createDataFrame([(k, b * 10 + k) for k in range(b % 3, 6, 2)], schema)
+        plain.write(rows, b)
+        packed.write(rows, b)
+        for before in (None, b):
+            assert sorted(plain.current(before).collect()) == sorted(packed.current(before).collect())

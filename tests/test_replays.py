@@ -104,3 +104,17 @@ def test_login_path_replay_matches_model(spark, sf):
     got = {r.seq: (r.user_id, r.outcome, r.failed_attempts, r.is_locked, _ts(r.last_failed_login))
            for r in rows}
     assert got == expected
+
+
+def test_auto_strategy_switches_to_the_chains_for_a_busy_key(spark, sf_dir, monkeypatch):
+    """With a tiny per-key limit every owner and account counts as busy, so both replays take the chain path."""
+    from hourglass.sources import as_tables
+    t = as_tables(spark, sf_dir)
+    monkeypatch.setattr(sessions, "FOLD_LIMIT", 10)
+    monkeypatch.setattr(accounts, "FOLD_LIMIT", 10)
+    got = {r.seq: (r.accepted, r.reason, r.owner_id) for r in sessions.replay_commands(t).collect()}
+    assert got == brute.session_replay(sf_dir)
+    expected = {k: v[:4] + (_ts(v[4]),) for k, v in brute.login_replay(sf_dir).items()}
+    rows = accounts.login_outcomes(t).collect()
+    assert {r.seq: (r.user_id, r.outcome, r.failed_attempts, r.is_locked, _ts(r.last_failed_login))
+            for r in rows} == expected

@@ -192,9 +192,10 @@ def patch_outcomes(t: Tables, max_rounds: int = 50) -> DataFrame:
         decided = _decide(p, roles, emails)
         now = materialize(decided.filter("accepted").select("seq", "ts", "target", "role_c", "email_c"))
         if accepted is not None:
-            changed = (now.select("seq").exceptAll(accepted.select("seq")).count()
-                       + accepted.select("seq").exceptAll(now.select("seq")).count())
-            if changed == 0:
+            # Both are sets of seqs: equal sizes and a full overlap mean nothing changed.
+            size = now.count()
+            if size == accepted.count() and now.join(accepted.select("seq"), "seq",
+                                                     "left_semi").count() == size:
                 break
         accepted = now
     return decided

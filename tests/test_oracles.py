@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from hourglass.plans import activity, listings, quality, reports, tokens
+from hourglass.plans import activity, listings, quality, reports, sessions, tokens
 from oracle import assert_same
 
 SQL_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))),
@@ -53,6 +53,7 @@ QUERIES = {
     "seed_statuses": quality.seed_statuses,
     "cascade_delete": quality.cascade_delete,
     "token_issue_volume": tokens.token_issue_volume,
+    "stale_session_autoclose": sessions.stale_session_autoclose,
 }
 
 

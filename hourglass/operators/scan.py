@@ -7,6 +7,11 @@ partitioning, which cuts a hot key across many partitions, compute the scan
 inside each partition, and carry the partition totals forward through a tiny
 table of per-partition sums.
 
+The sorted rows are stored once, each with the number of the partition it was
+sorted into. Range partitioning samples its bounds anew whenever a sort is
+planned again, so totals and rows taken from two sorts would disagree about
+which rows a partition holds; both are read from the stored copy instead.
+
 * ``prefix_sum`` - running sum in a total order. When the values of each key
   sum to zero (interval open/close events), the global running sum equals the
   per-key running sum, so it serves for interval sweeps too.
@@ -18,6 +23,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hourglass.sources.sinks import materialize
+
+
+def stored_in_order(df: DataFrame, order: list[Column]) -> DataFrame:
+    """``df`` sorted once and stored, with its partition (``_part``) and place in it (``_mid``)."""
+    return materialize(df.orderBy(*order).select(
+        "*",
+        F.spark_partition_id().alias("_part"),
+        F.monotonically_increasing_id().alias("_mid"),
+    ))
+
 
 def prefix_sum(df: DataFrame, order: list[Column], value: str, name: str,
                inclusive: bool = True) -> DataFrame:
@@ -36,12 +52,7 @@ def prefix_sums(df: DataFrame, order: list[Column], sums: dict[str, str],
     ``totals`` (output name -> a name in ``sums``) also attaches the grand total
     of that sum to every row, read off the same per-partition table.
     """
-    ordered = df.orderBy(*order)
-    tagged = ordered.select(
-        "*",
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_mid"),
-    )
+    tagged = stored_in_order(df, order)
     within = Window.partitionBy("_part").orderBy("_mid").rowsBetween(
         Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     names = list(sums)
@@ -78,12 +89,7 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position",
 def prefix_max(df: DataFrame, order: list[Column], value: str, name: str,
                inclusive: bool = True) -> DataFrame:
     """Running maximum of ``value`` in ``order``, carried across partitions like ``prefix_sums``."""
-    ordered = df.orderBy(*order)
-    tagged = ordered.select(
-        "*",
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_mid"),
-    )
+    tagged = stored_in_order(df, order)
     within = Window.partitionBy("_part").orderBy("_mid").rowsBetween(
         Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     local = tagged.withColumn("_local", F.max(value).over(within))

@@ -60,14 +60,13 @@ def write_snapshot(df: DataFrame, root: str, partition_by: list[str] | None = No
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder once and continue from the written copy.
+    """Write ``df`` to the shared folder once and continue from the written copy.
 
     Used where one intermediate feeds many branches or iterations: it is
-    computed once, and a lost executor re-reads it instead of recomputing its
-    lineage.
+    computed once, every reader sees the same rows, and a lost executor costs
+    nothing but a second read of the files.
     """
-    shared_dir(df.sparkSession)
-    kept = df.persist()
-    out = kept.checkpoint()
-    kept.unpersist()
-    return out
+    spark = df.sparkSession
+    path = run_dir(spark, "stored")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

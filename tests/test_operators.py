@@ -188,3 +188,22 @@ def test_request_body_decoding(kind, body, reason, fields):
 ])
 def test_search_terms_become_prefix_patterns(term, pattern):
     assert C.like_prefix(term) == pattern
+
+
+def test_scans_keep_every_row_when_range_bounds_are_sampled_poorly(spark):
+    """Bounds sampled from one row per partition differ from sort to sort; no row may go missing."""
+    name = "spark.sql.execution.rangeExchange.sampleSizePerPartition"
+    spark.conf.set(name, "1")
+    try:
+        rows = spark.range(0, 30_000, numPartitions=13).select(
+            F.xxhash64("id").alias("k"), F.lit(1).cast("long").alias("one"),
+            F.repeat(F.col("id").cast("string"), 40).alias("wide"))
+        numbered = global_position(rows, [F.col("k")], "p", total="n")
+        got = numbered.agg(F.count("p"), F.countDistinct("p"), F.min("p"), F.max("p"), F.max("n")).first()
+        assert tuple(got) == (30_000, 30_000, 1, 30_000, 30_000)
+        later = numbered.select("k", (F.col("p") - 1).alias("p")).join(
+            numbered.select(F.col("k").alias("before"), "p"), "p")
+        assert later.filter(F.col("k") <= F.col("before")).count() == 0
+        assert later.count() == 29_999
+    finally:
+        spark.conf.unset(name)

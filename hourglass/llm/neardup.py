@@ -146,13 +146,17 @@ def likely(a: str, b: str) -> Column:
     return sizes & (estimate(a, b) >= SIMILARITY / 100 - MARGIN)
 
 
+def similar(a: str, b: str) -> Column:
+    """Whether two full sets are similar enough."""
+    shared = F.size(F.array_intersect(a, b))
+    return shared * 100 >= (F.size(a) + F.size(b) - shared) * SIMILARITY
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The ``pairs`` (a, b) whose full sets are similar enough."""
     one, other = (sets.select(F.col("node").alias(c), F.col("shingles").alias(f"{c}_set")) for c in "ab")
     both = pairs.join(one, "a").join(other, "b")
-    shared = F.size(F.array_intersect("a_set", "b_set"))
-    return (both.filter(shared * 100 >= (F.size("a_set") + F.size("b_set") - shared) * SIMILARITY)
-            .select("a", "b").distinct())
+    return both.filter(similar("a_set", "b_set")).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -204,13 +208,16 @@ def group_links(nodes: DataFrame, rows: DataFrame) -> DataFrame:
     mixed = (sizes.groupBy("key").agg(F.max(F.struct("n", "component")).alias("top"), F.count(F.lit(1)).alias("groups"))
              .filter("groups > 1").select("key", F.col("top.component").alias("largest")))
     rest = materialize(grouped.join(mixed, "key").join(signs, "node"))
+
+    # The sets ride along, so that the join itself confirms its pairs and yields links only.
+    rest = rest.join(sets, "node")
     outside = rest.filter(F.col("component") != F.col("largest")).alias("x")
     # Of two members outside the largest group, the pair is taken once.
     once = (F.col("y.component") == F.col("y.largest")) | (F.col("x.node") < F.col("y.node"))
-    pairs = (outside.join(rest.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component"))
-                          & once & likely("x", "y"))
-             .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
-    return components(materialize(links.unionByName(confirmed(pairs, sets))))
+    new = (outside.join(rest.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component"))
+                        & once & likely("x", "y") & similar("x.shingles", "y.shingles"))
+           .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
+    return components(materialize(links.unionByName(new)))
 
 
 def with_components(members: DataFrame, found: DataFrame | None) -> DataFrame:

@@ -36,8 +36,8 @@ LENGTH = 50
 ANCHOR = 24
 WINDOW = LENGTH - ANCHOR + 1
 SLICE = 1 << 20
-BUCKET_BYTES = 64 << 20
-LEAST_BUCKETS = 64
+BUCKET_BYTES = 16 << 20
+LEAST_BUCKETS = 256
 
 _CODES = np.random.default_rng(50).integers(1, 2**63, 256, dtype=np.uint64)
 _PLACE = np.uint64(0x9E3779B97F4A7C15)
@@ -171,9 +171,9 @@ def _unpacked(table: pa.Table, known: bool, kinds: dict[str, str]) -> list[np.nd
 
 
 def _per_row(rows: np.ndarray, values: list[np.ndarray], name: str) -> pa.Table:
-    """One row per distinct entry of ``rows`` with its values side by side as packed 64-bit numbers."""
+    """One row per distinct entry of ``rows`` with its values side by side as packed 32-bit numbers."""
     order = np.argsort(rows, kind="stable")
-    rows, packed = rows[order], np.stack([v[order].astype(np.int64) for v in values], axis=1)
+    rows, packed = rows[order], np.stack([v[order].astype(np.uint32) for v in values], axis=1)
     starts = np.flatnonzero(np.diff(rows, prepend=~rows[:1]))
     ends = np.append(starts[1:], len(rows))
     return pa.table({"row": pa.array(rows[starts], pa.int64()),
@@ -196,6 +196,9 @@ def _send_anchors(buckets: int) -> Callable:
             shared = np.repeat(counts > 1, counts)
             # A shared anchor is known to be one here; row 0 stands for it in its bucket.
             sent = ~shared | fresh
+            # In order of rows, a row's entries in a bucket lie together and compress well.
+            by_row = np.argsort(rows, kind="stable")
+            rows, anchor, shared, sent = rows[by_row], anchor[by_row], shared[by_row], sent[by_row]
             bucket = (anchor % np.uint64(buckets)).astype(np.int64)
             names = ["rows", "anchors"]
             out = [*_blobs(names, bucket[sent], [np.where(shared, 0, rows)[sent], anchor[sent]], False),
@@ -222,28 +225,33 @@ def _flat(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
 
 
+def string_prints(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A hash of each stretch of ``data``."""
+    prints, powers = np.empty(len(starts), np.uint64), _powers(LENGTH + WINDOW)
+    for at in range(0, len(starts), SLICE // 64):
+        part = slice(at, at + SLICE // 64)
+        size = lengths[part]
+        values = _CODES[data[_flat(starts[part], size)]] * powers[_flat(np.zeros(len(size), np.int64), size)]
+        prints[part] = mix_bits(np.add.reduceat(values, np.cumsum(size) - size) + size.astype(np.uint64))
+    return prints
+
+
 def _send_strings(buckets: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_bytes(batch["text"])
             first, last, anchor = anchored_runs(data, offsets)
             text = np.searchsorted(offsets, first, "right") - 1
-            lists = [np.concatenate([np.frombuffer(b.as_buffer(), "u8") for b in x.values]) for x in batch["anchors"]]
-            wanted = np.concatenate([x ^ mix_bits(np.full(1, i, np.uint64)) for i, x in enumerate(lists)])
-            chosen = np.isin(anchor ^ mix_bits(text.astype(np.uint64)), wanted)
+            lists = [np.concatenate([np.frombuffer(b.as_buffer(), "u4") for b in x.values]) for x in batch["anchors"]]
+            # Within one text, half of an anchor's hash tells it apart.
+            wanted = np.concatenate([x | np.uint64(i << 32) for i, x in enumerate(lists)])
+            chosen = np.isin((anchor & np.uint64(2**32 - 1)) | (text.astype(np.uint64) << np.uint64(32)), wanted)
             first, last, anchor, text = first[chosen], last[chosen], anchor[chosen], text[chosen]
             if not len(first):
                 continue
             rows, docs = batch["row"].to_numpy()[text], batch["doc_id"].to_numpy()[text]
             lengths = last - first + LENGTH
-            prints = np.empty(len(first), np.uint64)
-            powers = _powers(SLICE)
-            for at in range(0, len(first), SLICE // 64):
-                part = slice(at, at + SLICE // 64)
-                size = lengths[part]
-                inside = _flat(np.zeros(len(size), np.int64), size)
-                values = _CODES[data[_flat(first[part], size)]] * powers[inside]
-                prints[part] = mix_bits(np.add.reduceat(values, np.cumsum(size) - size) + size.astype(np.uint64))
+            prints = string_prints(data, first, lengths)
             order = np.lexsort((docs, prints))
             starts = np.flatnonzero(np.diff(prints[order], prepend=~prints[order][:1]))
             smallest = np.empty(len(first), np.int64)
@@ -253,8 +261,8 @@ def _send_strings(buckets: int) -> Callable:
             sent = np.flatnonzero(~settled)
             sent = sent[np.argsort(anchor[sent] % np.uint64(buckets), kind="stable")]
             bucket = (anchor % np.uint64(buckets)).astype(np.int64)
-            names = ["rows", "docs", "places", "prints", "lengths"]
-            columns = [rows, docs, places, prints, lengths]
+            names = ["rows", "docs", "places", "lengths"]
+            columns = [rows, docs, places.astype(np.uint32), lengths.astype(np.uint8)]
             out = list(_blobs(names, bucket[sent], [c[sent] for c in columns], False))
             done = 0
             for blob in out:
@@ -269,14 +277,14 @@ def _send_strings(buckets: int) -> Callable:
 
 def _repeated_spans(table: pa.Table) -> pa.Table:
     """``row`` and the first and last start of its strings that a smaller document holds too."""
-    kinds = {"rows": "i8", "docs": "i8", "places": "i8", "prints": "u8", "lengths": "i8"}
-    rows, docs, places, prints, lengths = _unpacked(table, False, kinds)
+    kinds = {"rows": "i8", "docs": "i8", "places": "u4", "lengths": "u1"}
+    rows, docs, places, lengths = (c.astype(np.int64) for c in _unpacked(table, False, kinds))
     strings, = _unpacked(table, False, {"strings": "u1"})
-    known = _unpacked(table, True, kinds)
-    out = [known[0]], [known[2]], [known[2] + known[4] - LENGTH]
+    known = [c.astype(np.int64) for c in _unpacked(table, True, kinds)]
+    out = [known[0]], [known[2]], [known[2] + known[3] - LENGTH]
     if len(rows):
         begins = np.cumsum(lengths) - lengths
-        _, kept, which = np.unique(prints, return_index=True, return_inverse=True)
+        _, kept, which = np.unique(string_prints(strings, begins, lengths), return_index=True, return_inverse=True)
         holder = np.full(len(kept), np.iinfo(np.int64).max)
         np.minimum.at(holder, which, docs)
         text = strings[_flat(begins[kept], lengths[kept])]
@@ -306,7 +314,7 @@ def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc, spans, a, b in zip(batch["doc_id"].to_pylist(), batch["spans"], offsets.tolist(), offsets[1:].tolist()):
             text, removed, runs = data[a:b], 0, 0
             if spans.is_valid:
-                pairs = np.concatenate([np.frombuffer(x.as_buffer(), "i8") for x in spans.values]).reshape(-1, 2)
+                pairs = np.concatenate([np.frombuffer(x.as_buffer(), "u4") for x in spans.values]).reshape(-1, 2).astype(np.int64)
                 edges = np.zeros(len(text) + 1, np.int32)
                 np.add.at(edges, pairs[:, 0], 1)
                 np.add.at(edges, pairs[:, 1] + LENGTH, -1)
@@ -321,7 +329,7 @@ def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 ANCHOR_BLOBS = pa.schema([("bucket", pa.int64()), ("known", pa.bool_()), ("rows", pa.binary()), ("anchors", pa.binary())])
 STRING_BLOBS = pa.schema([("bucket", pa.int64()), ("known", pa.bool_()),
-                          *((n, pa.binary()) for n in ("rows", "docs", "places", "prints", "lengths", "strings"))])
+                          *((n, pa.binary()) for n in ("rows", "docs", "places", "lengths", "strings"))])
 REMAINS = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
                      ("kept_sha256", pa.string()), ("kept", pa.binary())])
 

@@ -33,7 +33,7 @@ def page_lines(html: Column) -> Column:
     """The visible lines of a page, trimmed, without empty ones."""
     text = F.regexp_replace(F.regexp_replace(html, HIDDEN, " "), BLOCKS, "\n")
     lines = F.split(F.regexp_replace(text, r"<[^>]*>", ""), r"\s*\n\s*")
-    return F.coalesce(F.filter(F.transform(lines, F.trim), lambda x: x != ""), F.array().cast("array<string>"))
+    return F.coalesce(F.filter(F.transform(lines, lambda x: F.trim(x)), lambda x: x != ""), F.array().cast("array<string>"))
 
 
 def drop_boilerplate(pages: DataFrame, ratio: float = RATIO, min_pages: int = MIN_PAGES) -> DataFrame:

@@ -191,8 +191,8 @@ def cascade_delete(spark: SparkSession, source, user_ids=(), project_ids=(),
                    out_dir: str | None = None) -> DataFrame:
     """Delete users or projects with their sessions and reset tokens; list every removed row.
 
-    Removed sessions are attributed to the user when both parents go. With
-    ``out_dir`` the four tables are written there without the removed rows.
+    Removed sessions are attributed to the user when both parents go. The four
+    tables are written without the removed rows.
     """
     t = as_tables(spark, source)
     uid = [int(x) for x in user_ids]
@@ -215,23 +215,23 @@ def cascade_delete(spark: SparkSession, source, user_ids=(), project_ids=(),
         rows(sessions, "work_sessions", F.col("cause")),
         rows(tokens, "reset_tokens", F.lit("user")),
     ])
-    if out_dir is not None:
-        keep = {
-            "users": t.users.filter(~F.col("id").isin(uid)) if uid else t.users,
-            "projects": t.projects.filter(~F.col("id").isin(pid)) if pid else t.projects,
-            "work_sessions": s.filter(~(F.coalesce(by_user, F.lit(False))
-                                        | F.coalesce(by_project, F.lit(False)))),
-            "reset_tokens": (t.reset_tokens.filter(~F.col("user_id").isin(uid)) if uid
-                             else t.reset_tokens),
-        }
-        for name, df in keep.items():
-            write_snapshot(df, os.path.join(out_dir, name))
+    out = output_dir(spark, out_dir, "cascade_delete")
+    keep = {
+        "users": t.users.filter(~F.col("id").isin(uid)) if uid else t.users,
+        "projects": t.projects.filter(~F.col("id").isin(pid)) if pid else t.projects,
+        "work_sessions": s.filter(~(F.coalesce(by_user, F.lit(False))
+                                    | F.coalesce(by_project, F.lit(False)))),
+        "reset_tokens": (t.reset_tokens.filter(~F.col("user_id").isin(uid)) if uid
+                         else t.reset_tokens),
+    }
+    for name, df in keep.items():
+        write_snapshot(df, os.path.join(out, name))
     return removed
 
 
 def seed_statuses(spark: SparkSession, source, names=("active", "inactive"),
                   out_dir: str | None = None) -> DataFrame:
-    """The status table with every given name present; missing names get new ids in order."""
+    """Write the status table with every given name present; missing names get new ids in order."""
     t = as_tables(spark, source)
     wanted = []
     for n in names:
@@ -245,9 +245,8 @@ def seed_statuses(spark: SparkSession, source, names=("active", "inactive"),
     added = missing.select(
         (base + F.row_number().over(Window.orderBy("ord"))).cast("long").alias("id"), "name")
     result = existing.select("id", "name").unionByName(added)
-    if out_dir is not None:
-        write_snapshot(result, os.path.join(out_dir, "statuses"))
-    return result
+    path = write_snapshot(result, os.path.join(output_dir(spark, out_dir, "seed_statuses"), "statuses"))
+    return spark.read.parquet(path)
 
 
 def dedupe_request_logs(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:

@@ -52,15 +52,17 @@ def record_reset_tokens(spark: SparkSession, source, out_dir: str | None = None)
     path = os.path.join(out, "outcomes")
     o.write.parquet(path)
     written = spark.read.parquet(path)
-    base = t.reset_tokens.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    added = global_position(written.filter("accepted"), [F.col("ts"), F.col("seq")], "_rank")
-    ledger = t.reset_tokens.unionByName(added.select(
-        (base + F.col("_rank")).cast("long").alias("id"), "user_id", "token_hash", "expires_at",
-        "is_used"))
-    write_snapshot(ledger, os.path.join(out, "reset_tokens"))
+    write_snapshot(extended_ledger(t, written), os.path.join(out, "reset_tokens"))
     return written.select("seq", "accepted", "reason", "user_id", "token_hash", "expires_at",
                           "is_used")
 
+def extended_ledger(t: Tables, issues: DataFrame) -> DataFrame:
+    """The stored ledger with every accepted issue appended under a new id, in order of time."""
+    base = t.reset_tokens.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    added = global_position(issues.filter("accepted"), [F.col("ts"), F.col("seq")], "_rank")
+    return t.reset_tokens.unionByName(added.select(
+        (base + F.col("_rank")).cast("long").alias("id"), "user_id", "token_hash", "expires_at", "is_used"))
+
 def ledger(t: Tables) -> DataFrame:
     """Stored entries (issued 10 minutes before expiry) and entries issued in the log."""
     stored = t.reset_tokens.select(
@@ -110,9 +112,12 @@ def redeem_reset_tokens(spark: SparkSession, source, out_dir: str | None = None)
     path = os.path.join(out, "outcomes")
     redemption_outcomes(t).write.parquet(path)
     o = spark.read.parquet(path)
-    used = o.filter("accepted").select("token_hash", F.lit(True).alias("_used"))
-    led = ledger(t).join(used, "token_hash", "left").withColumn(
-        "is_used", F.col("is_used") | F.coalesce("_used", F.lit(False))).drop("_used")
+    # The entry that was redeemed is named by its digest and its expiry.
+    used = o.filter("accepted").select(
+        "token_hash", (F.col("issued_at") + token_lifetime()).alias("expires_at"), F.lit(True).alias("_used")).distinct()
+    led = (extended_ledger(t, issue_outcomes(t)).join(used, ["token_hash", "expires_at"], "left")
+           .withColumn("is_used", F.col("is_used") | F.coalesce("_used", F.lit(False)))
+           .select(*t.reset_tokens.columns))
     write_snapshot(led, os.path.join(out, "reset_tokens"))
     last = (o.filter("accepted").groupBy("user_id")
             .agg(F.max(F.struct("ts", "seq")).alias("l"))

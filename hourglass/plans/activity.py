@@ -438,7 +438,7 @@ def approx_heavy_hitter_projects(spark: SparkSession, source, share: float = 0.0
     return counts.filter(F.col("est_sessions") >= n * F.lit(share))
 
 
-def collaboration_components(spark: SparkSession, source, max_rounds: int = 100) -> DataFrame:
+def collaboration_components(spark: SparkSession, source) -> DataFrame:
     """Groups of users linked by shared projects, labelled by their smallest user id.
 
     Min-label propagation over the user-project graph: a project takes the
@@ -452,7 +452,7 @@ def collaboration_components(spark: SparkSession, source, max_rounds: int = 100)
     edges = materialize(s.filter(F.col("project_id").isNotNull()).select("user_id", "project_id")
                         .distinct())
     labels = materialize(s.select("user_id").distinct().withColumn("label", F.col("user_id")))
-    for _ in range(max_rounds):
+    while True:
         by_project = (edges.join(labels, "user_id").groupBy("project_id")
                       .agg(F.min("label").alias("plabel")))
         via = (edges.join(by_project, "project_id").groupBy("user_id")

@@ -169,14 +169,13 @@ def _decide(p: DataFrame, roles: DataFrame, emails: DataFrame) -> DataFrame:
         .drop("_at", "_admin", "_taken")
 
 
-def patch_outcomes(t: Tables, max_rounds: int = 50) -> DataFrame:
+def patch_outcomes(t: Tables) -> DataFrame:
     """Acceptance of every user patch, settled as a fixpoint over the role and address timelines."""
     p = _patch_requests(t)
     stored_roles = t.users.select(F.col("id").alias("user"), F.col("role").alias("role_c"))
     stored_emails = t.users.select(F.col("id").alias("user"), F.col("email").alias("email_c"))
     accepted = None
-    decided = None
-    for _ in range(max_rounds):
+    while True:
         if accepted is None:
             role_events = stored_roles.limit(0).withColumn("ts", F.lit(None).cast("timestamp")) \
                 .withColumn("seq", F.lit(None).cast("long"))
@@ -196,9 +195,8 @@ def patch_outcomes(t: Tables, max_rounds: int = 50) -> DataFrame:
             size = now.count()
             if size == accepted.count() and now.join(accepted.select("seq"), "seq",
                                                      "left_semi").count() == size:
-                break
+                return decided
         accepted = now
-    return decided
 
 
 def patch_values(t: Tables, decided: DataFrame) -> DataFrame:
@@ -252,7 +250,7 @@ def patch_users(spark: SparkSession, source, out_dir: str | None = None) -> Data
     return _persist(spark, folder, out, table, "users")
 
 
-def admin_grant_lineage(spark: SparkSession, source, max_depth: int = 1000) -> DataFrame:
+def admin_grant_lineage(spark: SparkSession, source) -> DataFrame:
     """For each account made admin by a patch, the chain of granters back to an original admin.
 
     The chain is followed one link per round (a join of the open chains with the
@@ -279,7 +277,7 @@ def admin_grant_lineage(spark: SparkSession, source, max_depth: int = 1000) -> D
     chain = last.select("user_id", "granted_by", "granted_at", F.col("granted_by").alias("cur"),
                         F.col("_at").alias("cur_at"), F.lit(1).alias("depth"),
                         F.lit(False).alias("done"))
-    for _ in range(max_depth):
+    while True:
         chain = chain.join(originals, "cur", "left").withColumn(
             "done", F.col("done") | F.col("_orig").isNotNull()).drop("_orig")
         prev = (chain.filter(~F.col("done")).select("user_id", "cur", "cur_at")

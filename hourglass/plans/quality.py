@@ -261,7 +261,7 @@ def dedupe_request_logs(spark: SparkSession, source, out_dir: str | None = None)
     for name in schemas.LOGS:
         raw = t.raw(name)
         once = t.log(name)
-        (once.withColumn("day", C.utc_day("ts")).repartition("day")
+        (once.withColumn("day", C.utc_day("ts")).repartitionByRange("day", "seq")
          .sortWithinPartitions("seq")
          .write.mode("errorifexists").partitionBy("day")
          .parquet(os.path.join(out, name)))

@@ -41,7 +41,8 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_dir(spark), "hourglass", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
-def write_snapshot(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
+def write_snapshot(df: DataFrame, root: str, partition_by: list[str] | None = None,
+                   key: str = "id") -> str:
     """Write a table as a new snapshot folder and mark it complete.
 
     Readers keep using the previous snapshot until the ``_SUCCESS`` marker of the
@@ -49,10 +50,9 @@ def write_snapshot(df: DataFrame, root: str, partition_by: list[str] | None = No
     """
     path = os.path.join(root, f"snapshot-{uuid.uuid4().hex[:12]}")
     if partition_by:
-        # Range-partition by the partition columns first: each task then writes a
-        # contiguous run of partitions (few files per folder), and a large
-        # partition value is still split over several tasks.
-        df = df.repartitionByRange(*partition_by)
+        # Each task writes a contiguous run of partitions (few files per folder), and
+        # the key splits a large partition value over several tasks.
+        df = df.repartitionByRange(*partition_by, key)
         df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     else:
         df.write.mode("errorifexists").parquet(path)

@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -30,6 +31,35 @@ def test_session_commands_match_one_at_a_time_model(spark, sf, scratch_dir):
     assert got == expected
 
 
+def reused_ids(source: str, folder: str, seed: int) -> str:
+    """A made-up command log in which six users start and stop the same few session ids."""
+    for name in ("users", "projects", "work_sessions"):
+        pd.read_parquet(os.path.join(source, f"{name}.parquet")).head(6).to_parquet(os.path.join(folder, f"{name}.parquet"))
+    users, projects, stored = (pd.read_parquet(os.path.join(folder, f"{name}.parquet"))["id"]
+                               for name in ("users", "projects", "work_sessions"))
+    draw, n = np.random.default_rng(seed), 400
+    seconds = np.arange(n) * 60 + draw.integers(0, 3600, n)
+    log = pd.DataFrame({
+        "seq": np.arange(n) + 1, "ts": pd.Timestamp("2024-12-01", tz="UTC") + pd.to_timedelta(seconds, "s"),
+        "op": draw.choice(["start", "stop"], n), "actor_id": draw.choice(users, n),
+        "session_id": draw.choice([*stored, *range(900, 940)], n),
+        "project_id": draw.choice([*projects, -1], n).astype(float), "note": "made up"})
+    log["ts"] = log["ts"].astype("datetime64[us, UTC]")
+    log.to_parquet(os.path.join(folder, "session_commands.parquet"))
+    return folder
+
+
+@pytest.mark.parametrize("strategy", ["fold", "chain"])
+@pytest.mark.parametrize("seed", [1, 2])
+def test_session_ids_reused_across_users(spark, sf_dir, scratch_dir, strategy, seed):
+    from hourglass.sources import as_tables
+    source = reused_ids(sf_dir, scratch_dir, seed)
+    expected = brute.session_replay(source)
+    assert {reason for _, reason, _ in expected.values()} >= {None, "duplicate_session", "already_open", "no_active_session"}
+    rows = sessions.replay_commands(as_tables(spark, source), strategy=strategy).collect()
+    assert {r.seq: (r.accepted, r.reason, r.owner_id) for r in rows} == expected
+
+
 @pytest.mark.parametrize("sf", SOURCES)
 def test_login_replay_matches_model(spark, sf):
     expected = {k: v[:4] + (_ts(v[4]),) for k, v in brute.login_replay(_src(sf)).items()}

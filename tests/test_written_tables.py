@@ -6,6 +6,7 @@ import os
 from hourglass.functions.request_body import decode
 from hourglass.plans import quality, tokens
 from hourglass.sources import as_tables
+from hourglass.sources.sinks import write_snapshot
 
 
 def written(spark, folder, table):
@@ -42,3 +43,15 @@ def test_bodies_that_cannot_be_stored_as_sent():
     reason, fields = decode("register", '{"name": "a\\ud800b", "email": "a@b.org"}')
     assert (reason, fields["name"]) == (None, "a�b")
     assert decode("start", '{"project_id": ' + "9" * 5000 + "}")[0] == "wrong_type"
+
+
+def test_a_dominant_day_is_written_by_several_tasks(spark, scratch_dir):
+    rows = spark.range(20_000).selectExpr("id", "if(id % 10 = 0, '2024-01-01', '2024-01-02') as day")
+    # Small partitions would be merged before the write, which hides how rows were dealt.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        path = write_snapshot(rows, scratch_dir, ["day"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(glob.glob(os.path.join(path, "day=2024-01-02", "*.parquet"))) > 1
+    assert spark.read.parquet(path).count() == 20_000

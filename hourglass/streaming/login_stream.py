@@ -6,8 +6,9 @@ kept as per-account lock state (``failed_attempts``, ``is_locked``,
 ``last_failed_login``), seeded from the users table for accounts not seen
 before; attempts inside the horizon stay pending and are replayed each
 micro-batch with the batch fold, so late attempts correct later outcomes.
-Lock state never expires. Alerts are emitted for settled attempts that lock an
-account, so an alert is never withdrawn or repeated.
+Lock state never expires. An attempt older than the horizon reopens its account:
+all attempts on it are replayed from the stored state. Alerts are emitted once for
+settled attempts that lock an account, and never withdrawn.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from hourglass.functions import columns as C
 from hourglass.operators import login_replay
 from hourglass.sources import Tables, files, schemas
 from hourglass.streaming.session_stream import DEFAULT_LATENESS_MICROS, _versioned
-from hourglass.streaming.state import BatchMeta, UpsertLog
+from hourglass.streaming.state import BatchMeta, UpsertLog, batch_dirs, deliver_once, run_name
 
 OUTCOMES = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("ts", T.TimestampType()),
@@ -47,13 +48,23 @@ class LoginStream:
         self.accounts = UpsertLog(self.spark, os.path.join(out, "state", "accounts"), ["user_id"],
                                   ACCOUNT_STATE)
         self.pending_path = os.path.join(out, "state", "pending")
+        self.received_path = os.path.join(out, "state", "received")
         self.alerts_path = os.path.join(out, "alerts")
         self.meta = BatchMeta(self.spark, os.path.join(out, "state", "meta"))
 
-    def users_view(self, before: int) -> DataFrame:
-        """Users with the settled lock state in place of the stored one."""
-        state = self.accounts.current(before).withColumnRenamed("user_id", "id")
+    def received(self, before: int) -> DataFrame:
+        """Every attempt that earlier batches brought."""
+        paths = [os.path.join(self.received_path, f"batch={b}")
+                 for b in batch_dirs(self.spark, self.received_path, before)]
+        if not paths:
+            return self.spark.createDataFrame([], schemas.LOGIN_ATTEMPTS)
+        return self.spark.read.schema(schemas.LOGIN_ATTEMPTS).parquet(*paths)
+
+    def users_view(self, before: int, reopened: DataFrame) -> DataFrame:
+        """Users with the settled lock state in place of the stored one, but for ``reopened`` addresses."""
         users = self.t.users
+        again = users.join(reopened, users["email"] == reopened["key"], "left_semi").select("id")
+        state = self.accounts.current(before).withColumnRenamed("user_id", "id").join(again, "id", "left_anti")
         lock_cols = ["failed_attempts", "is_locked", "last_failed_login"]
         merged = users.join(state.select("id", *[F.col(c).alias(f"_s_{c}") for c in lock_cols]),
                             "id", "left")
@@ -65,15 +76,29 @@ class LoginStream:
         spark = self.spark
         prev_max = self.meta.latest(batch_id).get("max_ts_us")
         new = new_rows.select(*schemas.LOGIN_ATTEMPTS.fieldNames()).dropDuplicates(["seq"])
+        if not final:
+            path = os.path.join(self.received_path, f"batch={batch_id}")
+            new.write.mode("overwrite").parquet(path)
+            new = spark.read.schema(schemas.LOGIN_ATTEMPTS).parquet(path)
+        reopened = new.limit(0).select(C.email_key("email").alias("key"))
         if prev_max is not None:
-            new = new.filter(C.micros("ts") >= F.lit(prev_max - self.lateness))
+            on_time = C.micros("ts") >= F.lit(prev_max - self.lateness)
+            late = new.filter(~on_time)
+            new = new.filter(on_time)
+            if not late.isEmpty():
+                earlier = self.received(batch_id)
+                # Repeats of settled attempts change nothing.
+                late = late.join(earlier.select("seq"), "seq", "left_anti").select(*new.columns)
+                reopened = late.select(C.email_key("email").alias("key")).distinct()
+                known = earlier.join(reopened, C.email_key("email") == F.col("key"), "left_semi")
+                new = new.unionByName(late).unionByName(known)
         work = os.path.join(self.out, "work", f"batch={batch_id}", "attempts")
         pending = _versioned(spark, self.pending_path, batch_id, schemas.LOGIN_ATTEMPTS)
         pending.unionByName(new).dropDuplicates(["seq"]).write.mode("overwrite").parquet(work)
         attempts = spark.read.schema(schemas.LOGIN_ATTEMPTS).parquet(work)
 
         decided_path = os.path.join(self.out, "work", f"batch={batch_id}", "decided")
-        login_replay.replay(attempts, self.users_view(batch_id)).write.mode("overwrite").parquet(decided_path)
+        login_replay.replay(attempts, self.users_view(batch_id, reopened)).write.mode("overwrite").parquet(decided_path)
         decided = spark.read.parquet(decided_path)
         self.outcomes.write(decided, batch_id)
 
@@ -91,8 +116,8 @@ class LoginStream:
         self.accounts.write(changed, batch_id)
         (attempts.filter(~old("ts")).write.mode("overwrite")
          .parquet(os.path.join(self.pending_path, f"batch={batch_id}")))
-        (settled.filter(F.col("locked_now")).select(*ALERTS.fieldNames()).write.mode("overwrite")
-         .parquet(os.path.join(self.alerts_path, f"batch={batch_id}")))
+        deliver_once(settled.filter(F.col("locked_now")).select(*ALERTS.fieldNames()), self.alerts_path,
+                     run_name(batch_id, final), ["seq"])
         self.meta.write(batch_id, {"max_ts_us": max_ts})
 
     def handler(self, df: DataFrame, batch_id: int) -> None:

@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -36,6 +37,12 @@ def split_source(src: str, parts: int, only_first: int | None = None, into: str
     return out
 
 
+def files_under(folder: str) -> dict[str, int]:
+    """Data files and when they were written."""
+    found = (os.path.join(root, n) for root, _, names in os.walk(folder) for n in names if n.endswith(".parquet"))
+    return {path: os.stat(path).st_mtime_ns for path in found}
+
+
 def same(a, b):
     ra = sorted(rows_of(a)[1], key=_key)
     rb = sorted(rows_of(b)[1], key=_key)
@@ -124,11 +131,35 @@ def test_restart_resumes_without_loss_or_repeats(spark, sf_dir, batch):
     jobs.track_sessions(spark, source, out_dir=out, files_per_batch=1)
     feed_out = tempfile.mkdtemp(prefix="hourglass-restart-feed-")
     jobs.live_event_feed(spark, source, out_dir=feed_out, files_per_batch=1)
+    delivered = files_under(os.path.join(feed_out, "deliveries"))
     # The rest of the log arrives while the jobs are stopped; they start again on the same folders.
     split_source(sf_dir, 4, into=source)
     same(jobs.track_sessions(spark, source, out_dir=out, files_per_batch=1), outcomes)
     feed = jobs.live_event_feed(spark, source, out_dir=feed_out, files_per_batch=1)
     assert feed.count() == feed.dropDuplicates(["subscriber_id", "type", "session_id"]).count()
+    # What was delivered before the stop stays as it is.
+    assert delivered.items() <= files_under(os.path.join(feed_out, "deliveries")).items()
+
+
+def test_logins_that_arrive_ten_days_late(spark, scratch_dir):
+    """A made-up delay of the last attempts, with a restart before they come."""
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    for name in os.listdir(src):
+        if name != "login_attempts.parquet":
+            os.symlink(os.path.join(src, name), os.path.join(scratch_dir, name))
+    log = pd.read_parquet(os.path.join(src, "login_attempts.parquet"))
+    log.loc[log.index[-len(log) // 5:], "ts"] -= pd.Timedelta(days=10)
+    log.to_parquet(os.path.join(scratch_dir, "login_attempts.parquet"))
+    source, out = split_source(scratch_dir, 3, only_first=2), tempfile.mkdtemp(prefix="hourglass-late-")
+    jobs.lock_alerts(spark, source, out_dir=out, files_per_batch=1)
+    sent = files_under(os.path.join(out, "alerts"))
+    split_source(scratch_dir, 3, into=source)
+    same(jobs.track_lockouts(spark, source, out_dir=out, files_per_batch=1), accounts.replay_logins(spark, scratch_dir))
+    assert sent.items() <= files_under(os.path.join(out, "alerts")).items()
+    alerts = spark.read.parquet(os.path.join(out, "alerts")).select("seq")
+    assert alerts.count() == alerts.distinct().count()
+    locks = accounts.login_outcomes(as_tables(spark, scratch_dir)).filter("locked_now").select("seq")
+    assert locks.subtract(alerts).isEmpty()
 
 
 def test_compacted_upsert_log_reads_like_the_full_history(spark, scratch_dir):

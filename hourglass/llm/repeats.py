@@ -42,6 +42,7 @@ LEAST_BUCKETS = 256
 _CODES = np.random.default_rng(50).integers(1, 2**63, 256, dtype=np.uint64)
 _PLACE = np.uint64(0x9E3779B97F4A7C15)
 _POSITION = np.uint64(63)
+_HALF = np.uint64(2**32 - 1)
 
 
 def _powers(n: int) -> np.ndarray:
@@ -154,29 +155,44 @@ def smallest_holder(text: np.ndarray, starts: np.ndarray, holder: np.ndarray) ->
     return out
 
 
-def _blobs(names: list[str], bucket: np.ndarray, columns: list[np.ndarray], known: bool) -> Iterator[dict]:
+def _buckets(anchor: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each anchor, which says nothing about the half of its hash that is sent."""
+    return (mix_bits(anchor) % np.uint64(buckets)).astype(np.int64)
+
+
+def pack_ids(ids: np.ndarray) -> bytes:
+    """Ids as steps, lowest bytes of all first, so that ids in ascending order compress to little."""
+    return np.diff(ids, prepend=np.int64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack_ids(packed: bytes | pa.Buffer) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.int64).ravel())
+
+
+def _blobs(bucket: np.ndarray, docs: np.ndarray, columns: dict[str, np.ndarray], known: bool) -> Iterator[dict]:
     """The entries of each bucket as one row of packed arrays."""
     order = np.argsort(bucket, kind="stable")
     firsts, starts = np.unique(bucket[order], return_index=True)
-    columns = [c[order] for c in columns]
-    for i, (first, a) in enumerate(zip(firsts.tolist(), starts.tolist())):
-        b = starts[i + 1] if i + 1 < len(starts) else len(order)
-        yield {"bucket": first, "known": known} | {n: c[a:b].tobytes() for n, c in zip(names, columns)}
+    docs, columns = docs[order], {name: c[order] for name, c in columns.items()}
+    for first, a, b in zip(firsts.tolist(), starts.tolist(), [*starts[1:].tolist(), len(order)]):
+        yield {"bucket": first, "known": known, "docs": pack_ids(docs[a:b])} | {n: c[a:b].tobytes() for n, c in columns.items()}
 
 
 def _unpacked(table: pa.Table, known: bool, kinds: dict[str, str]) -> list[np.ndarray]:
+    """The ids of all entries, then their other columns."""
     rows = table.filter(pa.array(table["known"].to_numpy() == known))
-    return [np.concatenate([np.empty(0, kind), *(np.frombuffer(x.as_buffer(), kind) for x in rows[name])])
-            for name, kind in kinds.items()]
-
-
-def _per_row(rows: np.ndarray, values: list[np.ndarray], name: str) -> pa.Table:
-    """One row per distinct entry of ``rows`` with its values side by side as packed 32-bit numbers."""
-    order = np.argsort(rows, kind="stable")
-    rows, packed = rows[order], np.stack([v[order].astype(np.uint32) for v in values], axis=1)
-    starts = np.flatnonzero(np.diff(rows, prepend=~rows[:1]))
-    ends = np.append(starts[1:], len(rows))
-    return pa.table({"row": pa.array(rows[starts], pa.int64()),
+    docs = np.concatenate([np.empty(0, np.int64), *(unpack_ids(x.as_buffer()) for x in rows["docs"])])
+    return [docs, *(np.concatenate([np.empty(0, kind), *(np.frombuffer(x.as_buffer(), kind) for x in rows[name])])
+                    for name, kind in kinds.items())]
+
+
+def _per_document(docs: np.ndarray, values: list[np.ndarray], name: str) -> pa.Table:
+    """One row per distinct entry of ``docs`` with its values side by side as packed 32-bit numbers."""
+    order = np.argsort(docs, kind="stable")
+    docs, packed = docs[order], np.stack([v[order].astype(np.uint32) for v in values], axis=1)
+    starts = np.flatnonzero(np.diff(docs, prepend=~docs[:1]))
+    ends = np.append(starts[1:], len(docs))
+    return pa.table({"id": pa.array(docs[starts], pa.int64()),
                      name: pa.array([packed[a:b].tobytes() for a, b in zip(starts.tolist(), ends.tolist())], pa.binary())})
 
 
@@ -185,39 +201,36 @@ def _send_anchors(buckets: int) -> Callable:
         for batch in batches:
             data, offsets = text_bytes(batch["text"])
             first, _, anchor = anchored_runs(data, offsets)
-            rows = batch["row"].to_numpy()[np.searchsorted(offsets, first, "right") - 1]
-            order = np.lexsort((rows, anchor))
-            rows, anchor = rows[order], anchor[order]
+            docs = batch["id"].to_numpy()[np.searchsorted(offsets, first, "right") - 1]
+            order = np.lexsort((docs, anchor))
+            docs, anchor = docs[order], anchor[order]
             fresh = np.diff(anchor, prepend=~anchor[:1]) != 0
-            distinct = fresh | (np.diff(rows, prepend=~rows[:1]) != 0)
-            rows, anchor, fresh = rows[distinct], anchor[distinct], fresh[distinct]
+            distinct = fresh | (np.diff(docs, prepend=~docs[:1]) != 0)
+            docs, anchor, fresh = docs[distinct], anchor[distinct], fresh[distinct]
             starts = np.flatnonzero(fresh)
             counts = np.diff(starts, append=len(anchor))
+            # An anchor shared within the batch is known to be; one document stands for it elsewhere.
             shared = np.repeat(counts > 1, counts)
-            # A shared anchor is known to be one here; row 0 stands for it in its bucket.
-            sent = ~shared | fresh
-            # In order of rows, a row's entries in a bucket lie together and compress well.
-            by_row = np.argsort(rows, kind="stable")
-            rows, anchor, shared, sent = rows[by_row], anchor[by_row], shared[by_row], sent[by_row]
-            bucket = (anchor % np.uint64(buckets)).astype(np.int64)
-            names = ["rows", "anchors"]
-            out = [*_blobs(names, bucket[sent], [np.where(shared, 0, rows)[sent], anchor[sent]], False),
-                   *_blobs(names, bucket[shared], [rows[shared], anchor[shared]], True)]
+            by_id = np.argsort(docs, kind="stable")
+            docs, anchor, shared, fresh = docs[by_id], anchor[by_id], shared[by_id], fresh[by_id]
+            bucket, half = _buckets(anchor, buckets), (anchor & _HALF).astype(np.uint32)
+            out = [*_blobs(bucket[fresh], docs[fresh], {"anchors": half[fresh]}, False),
+                   *_blobs(bucket[shared], docs[shared], {"anchors": half[shared]}, True)]
             if out:
                 yield pa.RecordBatch.from_pylist(out, ANCHOR_BLOBS)
     return run
 
 
 def _shared_anchors(table: pa.Table) -> pa.Table:
-    kinds = {"rows": "i8", "anchors": "u8"}
-    rows, anchor = _unpacked(table, False, kinds)
+    """Each document's anchors that others hold too; a few more may agree in the half that is sent."""
+    docs, anchor = _unpacked(table, False, {"anchors": "u4"})
     order = np.argsort(anchor, kind="stable")
-    rows, anchor = rows[order], anchor[order]
+    docs, anchor = docs[order], anchor[order]
     starts = np.flatnonzero(np.diff(anchor, prepend=~anchor[:1]))
     counts = np.diff(starts, append=len(anchor))
-    shared = np.repeat(counts > 1, counts) & (rows != 0)
-    known = _unpacked(table, True, kinds)
-    return _per_row(np.concatenate([rows[shared], known[0]]), [np.concatenate([anchor[shared], known[1]])], "anchors")
+    shared = np.repeat(counts > 1, counts)
+    known = _unpacked(table, True, {"anchors": "u4"})
+    return _per_document(np.concatenate([docs[shared], known[0]]), [np.concatenate([anchor[shared], known[1]])], "anchors")
 
 
 def _flat(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -243,13 +256,12 @@ def _send_strings(buckets: int) -> Callable:
             first, last, anchor = anchored_runs(data, offsets)
             text = np.searchsorted(offsets, first, "right") - 1
             lists = [np.concatenate([np.frombuffer(b.as_buffer(), "u4") for b in x.values]) for x in batch["anchors"]]
-            # Within one text, half of an anchor's hash tells it apart.
             wanted = np.concatenate([x | np.uint64(i << 32) for i, x in enumerate(lists)])
-            chosen = np.isin((anchor & np.uint64(2**32 - 1)) | (text.astype(np.uint64) << np.uint64(32)), wanted)
+            chosen = np.isin((anchor & _HALF) | (text.astype(np.uint64) << np.uint64(32)), wanted)
             first, last, anchor, text = first[chosen], last[chosen], anchor[chosen], text[chosen]
             if not len(first):
                 continue
-            rows, docs = batch["row"].to_numpy()[text], batch["doc_id"].to_numpy()[text]
+            docs, versions = batch["id"].to_numpy()[text], batch["version"].to_numpy()[text]
             lengths = last - first + LENGTH
             prints = string_prints(data, first, lengths)
             order = np.lexsort((docs, prints))
@@ -258,31 +270,31 @@ def _send_strings(buckets: int) -> Callable:
             smallest[order] = np.repeat(docs[order][starts], np.diff(starts, append=len(order)))
             places = first - offsets[text]
             settled = docs > smallest
+            bucket = _buckets(anchor, buckets)
+            columns = {"versions": versions, "places": places.astype(np.uint32), "lengths": lengths.astype(np.uint8)}
             sent = np.flatnonzero(~settled)
-            sent = sent[np.argsort(anchor[sent] % np.uint64(buckets), kind="stable")]
-            bucket = (anchor % np.uint64(buckets)).astype(np.int64)
-            names = ["rows", "docs", "places", "lengths"]
-            columns = [rows, docs, places.astype(np.uint32), lengths.astype(np.uint8)]
-            out = list(_blobs(names, bucket[sent], [c[sent] for c in columns], False))
+            sent = sent[np.argsort(bucket[sent], kind="stable")]
+            out = list(_blobs(bucket[sent], docs[sent], {n: c[sent] for n, c in columns.items()}, False))
             done = 0
             for blob in out:
-                count = len(blob["rows"]) // 8
+                count = len(blob["lengths"])
                 members = sent[done:done + count]
                 blob["strings"] = data[_flat(first[members], lengths[members])].tobytes()
                 done += count
-            out += [b | {"strings": b""} for b in _blobs(names, bucket[settled], [c[settled] for c in columns], True)]
+            known = _blobs(bucket[settled], docs[settled], {n: c[settled] for n, c in columns.items()}, True)
+            out += [blob | {"strings": b""} for blob in known]
             yield pa.RecordBatch.from_pylist(out, STRING_BLOBS)
     return run
 
 
 def _repeated_spans(table: pa.Table) -> pa.Table:
-    """``row`` and the first and last start of its strings that a smaller document holds too."""
-    kinds = {"rows": "i8", "docs": "i8", "places": "u4", "lengths": "u1"}
-    rows, docs, places, lengths = (c.astype(np.int64) for c in _unpacked(table, False, kinds))
-    strings, = _unpacked(table, False, {"strings": "u1"})
+    """Per document, the first and last starts of its strings that a smaller one holds too, with the text's version."""
+    kinds = {"versions": "i4", "places": "u4", "lengths": "u1"}
+    docs, versions, places, lengths = (c.astype(np.int64) for c in _unpacked(table, False, kinds))
+    strings = _unpacked(table, False, {"strings": "u1"})[1]
     known = [c.astype(np.int64) for c in _unpacked(table, True, kinds)]
-    out = [known[0]], [known[2]], [known[2] + known[3] - LENGTH]
-    if len(rows):
+    out = [known[0]], [known[1]], [known[2]], [known[2] + known[3] - LENGTH]
+    if len(docs):
         begins = np.cumsum(lengths) - lengths
         _, kept, which = np.unique(string_prints(strings, begins, lengths), return_index=True, return_inverse=True)
         holder = np.full(len(kept), np.iinfo(np.int64).max)
@@ -293,28 +305,30 @@ def _repeated_spans(table: pa.Table) -> pa.Table:
         smallest = smallest_holder(text, starts, np.repeat(holder, windows))
         # Back from distinct strings to every document that holds them.
         counts = windows[which]
-        owner = np.repeat(np.arange(len(rows)), counts)
+        owner = np.repeat(np.arange(len(docs)), counts)
         at = _flat((np.cumsum(windows) - windows)[which], counts)
         hit = smallest[at] < docs[owner]
-        start = (places[owner] + _flat(np.zeros(len(rows), np.int64), counts))[hit]
+        start = (places[owner] + _flat(np.zeros(len(docs), np.int64), counts))[hit]
         owner = owner[hit]
         fresh = (np.diff(start, prepend=-2) != 1) | (np.diff(owner, prepend=-1) != 0)
         firsts = np.flatnonzero(fresh)
         lasts = np.append(firsts[1:], len(start)) - 1 if len(firsts) else firsts
-        for column, values in zip(out, (rows[owner[firsts]], start[firsts], start[lasts])):
+        for column, values in zip(out, (docs[owner[firsts]], versions[owner[firsts]], start[firsts], start[lasts])):
             column.append(values)
-    row, first, last = map(np.concatenate, out)
-    return _per_row(row, [first, last], "spans")
+    ids, *spans = map(np.concatenate, out)
+    return _per_document(ids, spans, "spans")
 
 
 def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = text_bytes(batch["text"])
         out = []
-        for doc, spans, a, b in zip(batch["doc_id"].to_pylist(), batch["spans"], offsets.tolist(), offsets[1:].tolist()):
+        versions = batch["version"].to_numpy().astype(np.uint32)
+        for doc, version, spans, a, b in zip(batch["doc_id"].to_pylist(), versions, batch["spans"], offsets.tolist(), offsets[1:].tolist()):
             text, removed, runs = data[a:b], 0, 0
             if spans.is_valid:
-                pairs = np.concatenate([np.frombuffer(x.as_buffer(), "u4") for x in spans.values]).reshape(-1, 2).astype(np.int64)
+                found = np.concatenate([np.frombuffer(x.as_buffer(), "u4") for x in spans.values]).reshape(-1, 3)
+                pairs = found[found[:, 0] == version, 1:].astype(np.int64)
                 edges = np.zeros(len(text) + 1, np.int32)
                 np.add.at(edges, pairs[:, 0], 1)
                 np.add.at(edges, pairs[:, 1] + LENGTH, -1)
@@ -327,9 +341,9 @@ def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=REMAINS.names)
 
 
-ANCHOR_BLOBS = pa.schema([("bucket", pa.int64()), ("known", pa.bool_()), ("rows", pa.binary()), ("anchors", pa.binary())])
+ANCHOR_BLOBS = pa.schema([("bucket", pa.int64()), ("known", pa.bool_()), ("docs", pa.binary()), ("anchors", pa.binary())])
 STRING_BLOBS = pa.schema([("bucket", pa.int64()), ("known", pa.bool_()),
-                          *((n, pa.binary()) for n in ("rows", "docs", "places", "lengths", "strings"))])
+                          *((n, pa.binary()) for n in ("docs", "versions", "places", "lengths", "strings"))])
 REMAINS = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
                      ("kept_sha256", pa.string()), ("kept", pa.binary())])
 
@@ -346,17 +360,20 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     the remaining bytes, ``kept``, which may begin or end within a character.
     """
     ship_package(docs.sparkSession)
-    rows = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
-                       F.coalesce("text", F.lit("")).alias("text"))
+    # Texts without an id are spread by their hash. Texts of one id differ in their version.
+    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("id"),
+                       F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    version = F.hash("text").alias("version")
     named = rows.filter(F.col("doc_id").isNotNull() & (F.octet_length("text") >= LENGTH))
     size = named.select(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     buckets = max(LEAST_BUCKETS, -(-size // BUCKET_BYTES))
 
-    sent = named.select("row", "text").mapInArrow(_send_anchors(buckets), _ddl(ANCHOR_BLOBS))
-    shared = (sent.groupBy("bucket").applyInArrow(_shared_anchors, "row long, anchors binary")
-              .groupBy("row").agg(F.collect_list("anchors").alias("anchors")))
-    strings = (rows.join(shared, "row").select("row", "doc_id", "text", "anchors")
+    sent = named.select("id", "text").mapInArrow(_send_anchors(buckets), _ddl(ANCHOR_BLOBS))
+    shared = (sent.groupBy("bucket").applyInArrow(_shared_anchors, "id long, anchors binary")
+              .groupBy("id").agg(F.collect_list("anchors").alias("anchors")))
+    strings = (rows.join(shared, "id").select("id", "doc_id", "text", version, "anchors")
                .mapInArrow(_send_strings(buckets), _ddl(STRING_BLOBS)))
-    spans = (strings.groupBy("bucket").applyInArrow(_repeated_spans, "row long, spans binary")
-             .groupBy("row").agg(F.collect_list("spans").alias("spans")))
-    return rows.join(spans, "row", "left").select("doc_id", "text", "spans").mapInArrow(_cut_spans, _ddl(REMAINS))
+    spans = (strings.groupBy("bucket").applyInArrow(_repeated_spans, "id long, spans binary")
+             .groupBy("id").agg(F.collect_list("spans").alias("spans")))
+    return (rows.join(spans, "id", "left").select("doc_id", "text", version, "spans")
+            .mapInArrow(_cut_spans, _ddl(REMAINS)))

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from collections import Counter
 
 import numpy as np
 
@@ -45,17 +46,33 @@ def test_two_stage_sort_orders_all_suffixes():
         assert parts == sorted(parts)
 
 
-def test_repeats_equal_a_scan_of_all_strings(docs, made_up_docs):
-    seen, expected = {}, set()
-    for i, text in made_up_docs:
+def left_over(rows):
+    """Each row's id, size, removed bytes and runs, and digest of the rest, from a scan of all strings."""
+    smallest = {}
+    for i, text in rows:
+        data = (text or "").encode()
+        for at in range(len(data) - 49 if i is not None else 0):
+            smallest[data[at:at + 50]] = min(i, smallest.get(data[at:at + 50], i))
+    for i, text in rows:
         data = (text or "").encode()
         gone = bytearray(len(data))
-        for at in range(len(data) - 49):
-            if seen.setdefault(data[at:at + 50], i) < i:
+        for at in range(len(data) - 49 if i is not None else 0):
+            if smallest[data[at:at + 50]] < i:
                 gone[at:at + 50] = b"\1" * 50
         left = bytes(b for b, x in zip(data, gone) if not x)
-        expected.add((i, len(data), sum(gone), len(re.findall(b"\1+", gone)), hashlib.sha256(left).hexdigest()))
-    assert {tuple(r) for r in repeats.remove_repeats(docs).drop("kept").collect()} == expected
+        yield i, len(data), sum(gone), len(re.findall(b"\1+", gone)), hashlib.sha256(left).hexdigest()
+
+
+def test_repeats_equal_a_scan_of_all_strings(docs, made_up_docs):
+    assert {tuple(r) for r in repeats.remove_repeats(docs).drop("kept").collect()} == set(left_over(made_up_docs))
+
+
+def test_repeats_with_repeated_missing_and_negative_ids(spark, made_up_docs):
+    texts = [t for _, t in made_up_docs if t and len(t) > 300][:6]
+    rows = [(5, texts[0]), (5, texts[0]), (5, texts[1] + texts[0][:120]), (-3, texts[1][20:200]), (None, texts[2]),
+            (None, texts[0]), (None, None), (42, texts[2]), (42, None), (2**62, texts[2][7:] + texts[3]), (0, texts[3][:90])]
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).drop("kept")
+    assert Counter(map(tuple, got.collect())) == Counter(left_over(rows))
 
 
 def test_empty_tables(docs):

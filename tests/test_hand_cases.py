@@ -151,6 +151,12 @@ def test_session_commands_and_routing(spark, base):
         per_event.setdefault((d.type, d.session_id), []).append(d.subscriber_id)
     assert sorted(per_event[("session_started", 202)]) == [1, 2, 3]
     assert sorted(per_event[("session_stopped", 103)]) == [1, 2, 3]
+    t = t.with_frames(session_commands=cmds, subscribers=subs)
+    counts = {r.subscriber_id: (r.started, r.stopped, r.deliveries) for r in sessions.event_fanout_counts(spark, t).collect()}
+    assert counts == {1: (1, 1, 2), 2: (1, 1, 2), 3: (1, 1, 2), 4: (0, 0, 0)}
+    ran = dt.timedelta(days=1, hours=1, minutes=2) - dt.timedelta(microseconds=400000)
+    assert [(r.seq, r.session_id, r.owner_id, r.actor_id, r.actor_role, r.running_micros)
+            for r in sessions.admin_stop_audit(spark, t).collect()] == [(3, 103, 2, 1, "admin", ran // dt.timedelta(microseconds=1))]
 
 
 def test_lockout_sequence(spark, base):
@@ -172,6 +178,21 @@ def test_lockout_sequence(spark, base):
     assert [(p.locked_at, p.unlocked_at, p.blocked) for p in mine] == [(times[4], times[8], 2)]
     # A stored lock with no attempts is a period open at both ends.
     assert [(p.locked_at, p.unlocked_at) for p in periods if p.user_id == 4] == [(None, None)]
+    first, second, third = (dt.date(2024, 1, d) for d in (1, 2, 3))
+    assert {tuple(r) for r in accounts.login_outcome_daily(spark, t).collect()} == {
+        (first, "wrong_password", 5, 1, 1), (first, "locked", 1, 1, 0), (second, "wrong_password", 1, 1, 0),
+        (second, "locked", 1, 1, 0), (third, "success", 1, 1, 0)}
+
+
+def test_final_lock_state(spark, base, scratch_dir):
+    noon = dt.datetime(2024, 1, 1, 12)
+    attempts = _log(spark, schemas.LOGIN_ATTEMPTS,
+                    [(i, noon.replace(minute=i), "bo@example.com", False) for i in range(1, 6)]
+                    + [(6, noon, "ada@example.com", False), (7, noon, "nobody@example.com", False)])
+    t = base.with_frames(login_attempts=attempts)
+    got = {tuple(r) for r in accounts.final_lock_state(spark, t, out_dir=f"{scratch_dir}/locks").collect()}
+    assert got == {(1, False, 1, noon, True), (2, True, 0, noon.replace(minute=5), True),
+                   (3, False, 0, None, False), (4, True, 0, None, False)}
 
 
 def test_tokens_work_once_and_die_at_expiry(spark, base):
@@ -190,6 +211,10 @@ def test_tokens_work_once_and_die_at_expiry(spark, base):
     assert issued == {1: (True, None), 2: (True, None), 6: (False, "forbidden")}
     got = {r.seq: (r.accepted, r.reason) for r in tokens.redemption_outcomes(t).collect()}
     assert got == {3: (True, None), 4: (False, "used"), 5: (False, "expired")}
+    assert [tuple(r) for r in tokens.token_redemption_latency(spark, t).collect()] == [(3, 2, ten, 300_000_000, True)]
+    for minute, usable in ((0, 2), (4, 2), (6, 1), (9, 1), (10, 0)):
+        left = tokens.outstanding_tokens(spark, t, as_of=ten.replace(minute=minute)).collect()
+        assert [(r.user_id, r.expires_at) for r in left] == [(2, ten.replace(minute=10))] * usable
 
 
 def test_registrations(spark, base, scratch_dir):

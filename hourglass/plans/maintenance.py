@@ -81,7 +81,8 @@ def register_users(spark: SparkSession, source, out_dir: str | None = None) -> D
     accounts (active, role ``user``, unlocked, no failures) under ``out_dir``.
     """
     t = as_tables(spark, source)
-    o = registration_outcomes(t)
+    # Stored, so that the outcomes and the new accounts hold the same ids.
+    o = materialize(registration_outcomes(t))
     new_users = o.filter("accepted").select(
         F.col("user_id").alias("id"), "name", F.col("stored_email").alias("email"),
         F.lit(True).alias("is_active"), F.lit("user").alias("role"),
@@ -322,7 +323,8 @@ def create_projects(spark: SparkSession, source, out_dir: str | None = None) ->
         "seq", F.lit(False).alias("accepted"), "reason", F.lit(None).cast("long").alias("project_id"),
         F.lit(None).cast("string").alias("name"), F.lit(None).cast("long").alias("status_id"),
         F.lit(None).cast("timestamp").alias("created_at"))
-    outcomes = ok.unionByName(bad)
+    # Stored, so that the outcomes and the new projects hold the same ids.
+    outcomes = materialize(ok.unionByName(bad))
     table = t.projects.unionByName(outcomes.filter("accepted").select(
         F.col("project_id").alias("id"), "name", "status_id", "created_at"))
     return _persist(spark, output_dir(spark, out_dir, "create_projects"), outcomes, table, "projects")

@@ -252,6 +252,32 @@ def test_user_and_project_patches(spark, base, scratch_dir):
     assert (row.accepted, row.name, row.status_id) == (True, "Atlas", 2)
 
 
+def test_new_projects_have_the_same_ids_in_outcomes_and_table(spark, base, scratch_dir):
+    t0 = dt.datetime(2024, 1, 6)
+    asked = [(1, 1, " Comet ", 1), (2, 2, "Delta", 1), (3, 1, " ", 1), (4, 1, "Echo", 0), (5, 1, "Echo", 9), (6, 1, "Echo", 2)]
+    reqs = _log(spark, schemas.PROJECT_REQUESTS, [(seq, t0, "create", actor, None, name, status) for seq, actor, name, status in asked])
+    out = f"{scratch_dir}/created"
+    rows = maintenance.create_projects(spark, base.with_frames(project_requests=reqs), out).collect()
+    assert {r.seq: r.reason for r in rows} == {1: None, 2: "forbidden", 3: "empty_name", 4: "invalid_status",
+                                               5: "unknown_status", 6: None}
+    new = {(r.project_id, r.name, r.status_id, r.created_at) for r in rows if r.accepted}
+    assert new == {(13, "Comet", 1, t0), (14, "Echo", 2, t0)}
+    table = {tuple(r) for r in spark.read.parquet(f"{out}/projects/*").select("id", "name", "status_id", "created_at").collect()}
+    assert table == new | {(10, "Atlas", 1, None), (11, "Beacon", 2, None), (12, "Atlas", 1, None)}
+
+
+def test_exported_report_never_replaces_an_earlier_one(spark, base, scratch_dir):
+    def export():
+        return reports.export_summary_report(spark, base, f"{scratch_dir}/export", ADMIN, dt.date(2024, 1, 1), dt.date(2024, 1, 2), AS_OF)
+
+    got = {r.user_id: (r.total_sessions, r.total_durations, [p.project_id for p in r.projects]) for r in export().collect()}
+    assert got == {None: (5, "2 days, 02:30:59", []), 1: (2, "0 days, 00:30:59", [10]),
+                   2: (2, "2 days, 01:00:00", [11]), 3: (1, "0 days, 01:00:00", [11])}
+    with pytest.raises(Exception, match="(?i)already exists"):
+        export()
+    assert len(spark.read.json(f"{scratch_dir}/export/summary_report").collect()) == 4
+
+
 def test_cascade_delete_of_a_project(spark, base):
     removed = quality.cascade_delete(spark, base.with_frames(
         reset_tokens=spark.createDataFrame([], schemas.RESET_TOKENS)), project_ids=[11]).collect()

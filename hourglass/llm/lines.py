@@ -2,8 +2,8 @@
 
 The text of a web page is cut into lines at its block elements. For each host, the
 pages that contain a line are divided by all pages of the host; lines above
-``RATIO`` are boilerplate of that site and are dropped from its pages. A line must
-also be on ``MIN_PAGES`` pages, or small sites would lose all their text.
+``RATIO`` are boilerplate of that site and are dropped from its pages. A line that
+is at one address only is not repeated and stays, however small the site.
 
 A site may hold most of the pages: its lines are counted by host and line, and no
 task gathers a site. Everything runs as DataFrame expressions.
@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RATIO = 0.1
-MIN_PAGES = 5
 HIDDEN = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->"
 BLOCKS = (r"(?i)</?(?:address|article|aside|blockquote|body|br|dd|div|dl|dt|footer|form|h[1-6]|head|header|hr|html"
           r"|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul)\b[^>]*>")
@@ -36,13 +35,17 @@ def page_lines(html: Column) -> Column:
     return F.coalesce(F.filter(F.transform(lines, lambda x: F.trim(x)), lambda x: x != ""), F.array().cast("array<string>"))
 
 
-def drop_boilerplate(pages: DataFrame, ratio: float = RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
+def drop_boilerplate(pages: DataFrame, ratio: float = RATIO) -> DataFrame:
     """``pages`` (url, html, ...) with ``host, n_lines, n_dropped, clean_text`` in place of ``html``."""
     keyed = pages.withColumn("_page", F.xxhash64(*[c for c, kind in pages.dtypes if not kind.startswith("map")]))
     hashes = F.transform(page_lines(F.col("html")), lambda x: F.xxhash64(x))
-    lines = keyed.select("_page", host_of(F.col("url")).alias("_host"), F.explode(F.array_distinct(hashes)).alias("_line"))
+    address = F.xxhash64(F.coalesce(F.col("url"), F.col("html")))
+    lines = keyed.select("_page", host_of(F.col("url")).alias("_host"), address.alias("_address"),
+                         F.explode(F.array_distinct(hashes)).alias("_line"))
     totals = pages.groupBy(host_of(F.col("url")).alias("_host")).agg(F.count(F.lit(1)).alias("_pages"))
-    common = (lines.groupBy("_host", "_line").agg(F.count(F.lit(1)).alias("_with")).filter(F.col("_with") >= min_pages)
+    common = (lines.groupBy("_host", "_line")
+              .agg(F.count(F.lit(1)).alias("_with"), F.min("_address").alias("_low"), F.max("_address").alias("_high"))
+              .filter(F.col("_low") != F.col("_high"))
               .join(totals, "_host").filter(F.col("_with") > F.col("_pages") * ratio).select("_host", "_line"))
     dropped = lines.join(common, ["_host", "_line"]).groupBy("_page").agg(F.collect_set("_line").alias("_dropped"))
     joined = keyed.join(dropped, "_page", "left").withColumn("_lines", page_lines(F.col("html")))

@@ -50,6 +50,14 @@ def test_lines_that_a_site_repeats_are_dropped(spark):
     assert (got[90].clean_text, got[91].clean_text, got[91].n_lines) == ("Menu\nother", "", 0)
 
 
+def test_small_sites_lose_repeated_lines_but_not_pages_captured_twice(spark):
+    rows = [(i, f"http://small.example/{i}", f"<nav>Menu</nav><p>own {i}</p>") for i in range(3)]
+    rows += [(i, "http://twice.example/", "<nav>Menu</nav><p>text</p>") for i in (10, 10, 11)]
+    got = lines.drop_boilerplate(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted((r.page_id, r.clean_text) for r in got) == [
+        *((i, f"own {i}") for i in range(3)), *((i, "Menu\ntext") for i in (10, 10, 11))]
+
+
 def test_vector_search_equals_all_inner_products(spark):
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(300, 6)).round(1)

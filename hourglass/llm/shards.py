@@ -1,67 +1,100 @@
 """Sharding by balanced label propagation.
 
-Documents that belong together share a group; here, documents with equal texts.
-Every document starts in a shard picked by hash. In each round, the documents
-whose group has more members in another shard ask to move there. For each pair of
-shards, as many may go one way as come the other way, plus a quarter of an even
-flow, so sizes stay nearly even while groups gather and fewer links are cut. Rounds stop when hardly any document
-wants to move, or after ``ROUNDS``.
+Documents that belong together share a group, such as documents with equal texts, and
+a document may be in several. Documents are lined
+up by one of their groups and cut into equal runs, so most groups start in one shard. In
+each round, a document asks to move to the shard that holds most members of its groups.
+For each pair of shards, as many may go one way as come the other way, and a few more
+while the target has room; half of a flow at most, or linked documents would only swap
+places. Rounds go on as long as they bring more members together.
 
 At last, documents are put in order of shard and group and cut into equal runs,
 which makes the counts differ by one at most and gives each document its slot.
 
-A group may hold most of the documents: it is only ever counted per shard, and is
-cut where it fills a shard. Null texts form a group like any other text. Repeated
-rows each get a slot. An empty table gives an empty result.
+A group may hold most of the documents: it is only ever counted per shard. One that is
+larger than a shard is at home in each shard it starts in. Null texts form a group like
+any other text. Repeated rows each get a slot. An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourglass.operators.scan import global_position
 from hourglass.sources.sinks import materialize
 
-ROUNDS = 6
-SETTLED = 0.001
-
-
-def gather_groups(rows: DataFrame, shards: int) -> DataFrame:
-    """``rows`` (doc_id, group_id, ...) with ``label``, a shard that most of the row's group shares."""
-    rows = materialize(rows.withColumn("label", F.pmod(F.xxhash64("doc_id", "group_id", F.lit("start")),
-                                                       F.lit(shards)).cast("int")))
-    everyone = rows.count()
-    spare = everyone // (4 * shards * shards)
-    for round_number in range(ROUNDS):
-        counts = rows.groupBy("group_id", "label").agg(F.count(F.lit(1)).alias("n"))
-        rank = F.struct("n", F.xxhash64("group_id", "label"), "label")
-        homes = counts.groupBy("group_id").agg(F.max(rank).alias("home")).select("group_id", "home.label", "home.n")
-        wishes = (rows.join(homes.select("group_id", F.col("label").alias("home")), "group_id")
-                  .withColumn("chance", F.pmod(F.xxhash64("doc_id", "group_id", F.lit(round_number)),
-                                               F.lit(1 << 20)) / (1 << 20)))
-        # At most shards * shards rows: one per pair of shards.
-        flows = materialize(wishes.filter(F.col("label") != F.col("home")).groupBy("label", "home")
-                            .agg(F.count(F.lit(1)).alias("n")))
-        if flows.select(F.coalesce(F.sum("n"), F.lit(0))).first()[0] <= SETTLED * everyone:
-            break
-        back = flows.select(F.col("home").alias("label"), F.col("label").alias("home"), F.col("n").alias("back"))
-        quotas = (flows.join(back, ["label", "home"], "left")
-                  .select("label", "home", ((F.coalesce("back", F.lit(0)) + spare) / F.col("n")).alias("quota")))
-        moves = F.col("chance") < F.coalesce("quota", F.lit(0.0))
-        rows = materialize(wishes.join(F.broadcast(quotas), ["label", "home"], "left")
-                           .withColumn("label", F.when(moves, F.col("home")).otherwise(F.col("label")))
-                           .drop("home", "chance", "quota"))
-    return rows
-
-
-def even_shards(rows: DataFrame, shards: int) -> DataFrame:
-    """``rows`` with ``shard`` and ``slot`` from their ``label``; counts of shards differ by one at most."""
-    order = [F.col("label"), F.xxhash64("group_id", "label"), F.col("group_id"), F.col("doc_id")]
+ROOM = 0.05
+
+
+def cut_evenly(rows: DataFrame, order: list[Column], shards: int) -> DataFrame:
+    """``rows`` with ``shard`` and ``slot``: equal runs of the rows in ``order``."""
     placed = global_position(rows, order, "_p", total="_n")
     return (placed.withColumn("shard", F.expr(f"((_p - 1) * {shards}) div _n").cast("int"))
             .withColumn("slot", F.expr(f"_p - 1 - (shard * _n + {shards - 1}) div {shards}"))
-            .drop("_p", "_n", "label"))
+            .drop("_p", "_n"))
+
+
+def gather_groups(links: DataFrame, shards: int) -> DataFrame:
+    """``node, start, label`` of every node of ``links`` (node, group_id).
+
+    ``label`` is a shard that holds many members of the node's groups; ``start`` keeps
+    the members of a group side by side within it.
+    """
+    links = materialize(links.distinct())
+    sizes = links.groupBy("group_id").agg(F.count(F.lit(1)).alias("members")).filter(F.col("members") > 1)
+    shared = links.join(sizes, "group_id")
+    first = shared.groupBy("node").agg(F.min(F.xxhash64("group_id")).alias("start"))
+    nodes = (links.select("node").distinct().join(first, "node", "left")
+             .select("node", F.coalesce("start", F.xxhash64("node")).alias("start")))
+    labels = materialize(cut_evenly(nodes, [F.col("start"), F.col("node")], shards)
+                         .select("node", "start", F.col("shard").alias("label")))
+    everyone = labels.count()
+    home_group = F.when(F.col("members") * shards > everyone, F.xxhash64("group_id", "label")).otherwise(F.col("group_id"))
+    shared = materialize(shared.join(labels, "node").select("node", home_group.alias("group_id")))
+    together, best = -1.0, labels
+    for turn in count():
+        held = materialize(shared.join(labels, "node").groupBy("group_id").agg(
+            F.array(*[F.count_if(F.col("label") == s) for s in range(shards)]).alias("held")))
+        pairs = held.select(F.sum(F.aggregate("held", F.lit(0.0), lambda a, n: a + n.cast("double") * n))).first()[0] or 0.0
+        if pairs <= together:
+            return best
+        together, best = pairs, labels
+        labels = _moved(labels, shared.join(held, "group_id"), everyone, shards, turn)
+        if labels is None:
+            return best
+
+
+def _moved(labels: DataFrame, held: DataFrame, everyone: int, shards: int, turn: int) -> DataFrame | None:
+    """``labels`` after one round, or None if no move is allowed."""
+    # All members of a group break a tie between shards in the same way.
+    votes = [F.sum(F.get("held", F.lit(s)) + F.pmod(F.xxhash64("group_id", F.lit(s)), F.lit(1000)) / 1e7) for s in range(shards)]
+    homes = (held.groupBy("node").agg(F.array(*votes).alias("votes"))
+             .select("node", (F.array_position("votes", F.array_max("votes")) - 1).cast("int").alias("home")))
+    wishes = materialize(labels.join(homes, "node", "left").withColumn("home", F.coalesce("home", "label")))
+    # At most shards * shards rows: one per pair of shards.
+    flows = {(r.label, r.home): r.n for r in wishes.groupBy("label", "home").agg(F.count(F.lit(1)).alias("n")).collect()}
+    quotas = []
+    for (label, home), n in flows.items():
+        if label != home:
+            room = everyone * (1 + ROOM) / shards - sum(m for (s, _), m in flows.items() if s == home)
+            allowed = flows.get((home, label), 0) + max(0.0, room) / (shards - 1)
+            if allowed > 0:
+                quotas.append((label, home, min(0.5, allowed / n)))
+    if not quotas:
+        return None
+    quota = labels.sparkSession.createDataFrame(quotas, "label int, home int, quota double")
+    chance = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(1 << 20)) / (1 << 20)
+    return materialize(wishes.join(F.broadcast(quota), ["label", "home"], "left").select(
+        "node", "start", F.when(chance < F.col("quota"), F.col("home")).otherwise(F.col("label")).alias("label")))
+
+
+def even_shards(rows: DataFrame, links: DataFrame, shards: int) -> DataFrame:
+    """``rows`` (node, group_id, doc_id, ...) with ``shard`` and ``slot``; counts of shards differ by one at most."""
+    order = [F.col(c) for c in ("label", "start", "group_id", "doc_id")]
+    return cut_evenly(rows.join(gather_groups(links, shards), "node"), order, shards).drop("node", "start", "label")
 
 
 def shard_equal_texts(docs: DataFrame, shards: int = 8) -> DataFrame:
@@ -73,7 +106,9 @@ def shard_equal_texts(docs: DataFrame, shards: int = 8) -> DataFrame:
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
         F.crc32(F.col("text").cast("binary")).alias("text_crc32"), F.xxhash64("text").alias("group_id"))
     same = Window.partitionBy("doc_id", "group_id").orderBy("size")
-    return even_shards(gather_groups(rows.withColumn("copy", F.row_number().over(same)), shards), shards)
+    rows = (rows.withColumn("copy", F.row_number().over(same))
+            .withColumn("node", F.xxhash64("doc_id", "group_id", "copy")))
+    return even_shards(rows, rows.select("node", "group_id"), shards)
 
 
 def with_shards(docs: DataFrame, shards: int = 8) -> DataFrame:

@@ -63,3 +63,24 @@ def test_shards_are_even_and_keep_equal_texts_together(docs, made_up_docs):
         homes.setdefault(r.text, set()).add(r.shard)
     assert sum(len(h) > 1 for h in homes.values()) <= 5
     assert shards.with_shards(docs.limit(0), 4).count() == 0
+
+
+def test_large_and_small_groups_stay_together(spark):
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "common").otherwise(
+        F.concat(F.lit("text "), (F.col("id") / 8).cast("int").cast("string"))).alias("text"))
+    homes = {}
+    for r in shards.with_shards(docs, 8).collect():
+        homes.setdefault(r.text, set()).add(r.shard)
+    assert len(homes.pop("common")) <= 4
+    assert sum(len(h) > 1 for h in homes.values()) <= 7
+
+
+def test_documents_follow_most_members_of_their_groups(spark):
+    # Clusters of 20 documents, each in three of its cluster's six groups.
+    rng = random.Random(5)
+    links = [(n, n // 20 * 6 + g) for n in range(800) for g in rng.sample(range(6), 3)]
+    label = {r.node: r.label for r in shards.gather_groups(spark.createDataFrame(links, "node long, group_id long"), 4).collect()}
+    held, members = Counter((g, label[n]) for n, g in links), Counter(g for _, g in links)
+    assert len(label) == 800
+    assert sum(n * n for n in held.values()) > 0.75 * sum(n * n for n in members.values())
+    assert max(Counter(label.values()).values()) < 300

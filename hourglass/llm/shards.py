@@ -1,7 +1,7 @@
 """Sharding by balanced label propagation.
 
-Documents that belong together share a group, such as documents with equal texts, and
-a document may be in several. Documents are lined
+Documents that belong together share a group, and a document may be in several: one
+for its text and one for each long passage that others hold too. Documents are lined
 up by one of their groups and cut into equal runs, so most groups start in one shard. In
 each round, a document asks to move to the shard that holds most members of its groups.
 For each pair of shards, as many may go one way as come the other way, and a few more
@@ -18,15 +18,22 @@ any other text. Repeated rows each get a slot. An empty table gives an empty res
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hourglass.llm.repeats import anchored_runs
+from hourglass.llm.textscan import text_bytes
 from hourglass.operators.scan import global_position
+from hourglass.runtime import ship_package
 from hourglass.sources.sinks import materialize
 
 ROOM = 0.05
+SPAN = 16
 
 
 def cut_evenly(rows: DataFrame, order: list[Column], shards: int) -> DataFrame:
@@ -111,11 +118,38 @@ def shard_equal_texts(docs: DataFrame, shards: int = 8) -> DataFrame:
     return even_shards(rows, rows.select("node", "group_id"), shards)
 
 
+def passage_links(rows: DataFrame) -> DataFrame:
+    """``node, group_id`` for passages of ``rows`` (node, text).
+
+    Of each ``SPAN`` neighbouring anchors in a text, the one with the smallest hash stands
+    for its passage, so texts that share that many anchors in a row have a group in common.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = text_bytes(batch["text"])
+            first, _, low = anchored_runs(data, offsets)
+            owner = np.searchsorted(offsets, first, "right") - 1
+            inside = owner[:max(0, len(owner) - SPAN + 1)] == owner[SPAN - 1:]
+            for n in (1, 2, 4, 8):
+                low = np.minimum(low[:-n], low[n:])
+            owner, low = owner[:len(inside)][inside], low[inside].astype(np.int64)
+            fresh = (np.diff(owner, prepend=-1) != 0) | (np.diff(low, prepend=-1) != 0)
+            yield pa.RecordBatch.from_arrays([batch["node"].take(pa.array(owner[fresh])), pa.array(low[fresh])],
+                                             names=["node", "group_id"])
+
+    ship_package(rows.sparkSession)
+    return rows.select("node", "text").mapInArrow(run, "node long, group_id long")
+
+
 def with_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
-    """``docs`` with the columns ``shard`` and ``slot``."""
+    """``docs`` with ``shard`` and ``slot``; equal texts and texts that share long passages are kept together."""
     same = Window.partitionBy("doc_id", "_group").orderBy("_group")
     keyed = docs.withColumn("_group", F.xxhash64("text")).withColumn("_copy", F.row_number().over(same))
-    found = shard_equal_texts(docs, shards).select(
-        F.col("doc_id").alias("_id"), F.col("group_id").alias("_g"), F.col("copy").alias("_c"), "shard", "slot")
+    # Rows with equal id and text are one node.
+    node = F.xxhash64("doc_id", F.xxhash64("text")).alias("node")
+    rows = keyed.select(F.xxhash64("doc_id", "_group").alias("node"), "doc_id", F.col("_group").alias("group_id"), "_copy")
+    links = rows.select("node", "group_id").unionByName(passage_links(docs.select(node, "text")))
+    found = even_shards(rows, links, shards).select(
+        F.col("doc_id").alias("_id"), F.col("group_id").alias("_g"), F.col("_copy").alias("_c"), "shard", "slot")
     match = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_group") == F.col("_g")) & (F.col("_copy") == F.col("_c"))
     return keyed.join(found, match).select(*[keyed[c] for c in docs.columns], found["shard"], found["slot"])

@@ -84,3 +84,14 @@ def test_documents_follow_most_members_of_their_groups(spark):
     assert len(label) == 800
     assert sum(n * n for n in held.values()) > 0.75 * sum(n * n for n in members.values())
     assert max(Counter(label.values()).values()) < 300
+
+
+def test_documents_that_share_a_long_passage_share_a_shard(spark):
+    rng = random.Random(11)
+    words = lambda n: " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(n))
+    passages = [words(150) for _ in range(40)]
+    rows = [(i, f"{words(40)} {passages[i % 40]} {words(40)}") for i in range(200)]
+    homes = {}
+    for r in shards.with_shards(spark.createDataFrame(rows, "doc_id long, text string"), 4).collect():
+        homes.setdefault(r.doc_id % 40, set()).add(r.shard)
+    assert sum(len(h) > 1 for h in homes.values()) <= 8

@@ -38,8 +38,8 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def sharded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents with their shard and slot."""
-    return with_shards(docs)
+    """All documents with their shard and slot; slots keep the order of the mixture."""
+    return with_shards(docs, order="mix_position").drop("mix_position")
 
 
 STAGES = [

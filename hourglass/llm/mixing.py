@@ -108,5 +108,5 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, block_rows: in
 
 
 def in_mixed_order(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
-    """The same rows and columns, sorted into the order of the mixture."""
-    return mix(docs, weights).orderBy("mix_position").select(*docs.columns)
+    """The same rows, sorted into the order of the mixture, with their ``mix_position``."""
+    return mix(docs, weights).orderBy("mix_position").drop("mix_block")

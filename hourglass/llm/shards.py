@@ -141,15 +141,24 @@ def passage_links(rows: DataFrame) -> DataFrame:
     return rows.select("node", "text").mapInArrow(run, "node long, group_id long")
 
 
-def with_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
-    """``docs`` with ``shard`` and ``slot``; equal texts and texts that share long passages are kept together."""
-    same = Window.partitionBy("doc_id", "_group").orderBy("_group")
+def with_shards(docs: DataFrame, shards: int = 8, order: str | None = None) -> DataFrame:
+    """``docs`` with ``shard`` and ``slot``; equal texts and texts that share long passages are kept together.
+
+    With ``order``, a column of ``docs``, slots follow it within each shard.
+    """
+    same = Window.partitionBy("doc_id", "_group").orderBy(order or "_group")
     keyed = docs.withColumn("_group", F.xxhash64("text")).withColumn("_copy", F.row_number().over(same))
     # Rows with equal id and text are one node.
     node = F.xxhash64("doc_id", F.xxhash64("text")).alias("node")
-    rows = keyed.select(F.xxhash64("doc_id", "_group").alias("node"), "doc_id", F.col("_group").alias("group_id"), "_copy")
+    rows = keyed.select(F.xxhash64("doc_id", "_group").alias("node"), "doc_id", F.col("_group").alias("group_id"), "_copy",
+                        *([F.col(order).alias("_order")] if order else []))
     links = rows.select("node", "group_id").unionByName(passage_links(docs.select(node, "text")))
-    found = even_shards(rows, links, shards).select(
+    placed = even_shards(rows, links, shards)
+    if order:
+        # The shards have their final sizes, so the same cuts fall between them again.
+        within = [F.col(c) for c in ("_shard", "_order", "group_id", "doc_id", "_copy")]
+        placed = cut_evenly(placed.drop("slot").withColumnRenamed("shard", "_shard"), within, shards)
+    found = placed.select(
         F.col("doc_id").alias("_id"), F.col("group_id").alias("_g"), F.col("_copy").alias("_c"), "shard", "slot")
     match = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_group") == F.col("_g")) & (F.col("_copy") == F.col("_c"))
     return keyed.join(found, match).select(*[keyed[c] for c in docs.columns], found["shard"], found["slot"])

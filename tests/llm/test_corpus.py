@@ -6,6 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from hourglass.llm import decontaminate, language, mixing, shards
 from hourglass.llm.queries import held_out
 
@@ -95,3 +96,14 @@ def test_documents_that_share_a_long_passage_share_a_shard(spark):
     for r in shards.with_shards(spark.createDataFrame(rows, "doc_id long, text string"), 4).collect():
         homes.setdefault(r.doc_id % 40, set()).add(r.shard)
     assert sum(len(h) > 1 for h in homes.values()) <= 8
+
+
+def test_each_shard_is_read_in_the_order_of_the_mixture(spark):
+    docs = spark.range(3200).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), F.col("id").cast("string")).alias("text"),
+                                    F.when(F.col("id") % 10 == 0, "small").otherwise("large").alias("source"))
+    rows = corpus_pipeline.sharded(spark, corpus_pipeline.mixed(spark, docs, ""), "")
+    assert rows.columns == [*docs.columns, "shard", "slot"]
+    rows = rows.collect()
+    assert sorted((r.shard, r.slot) for r in rows) == [(s, n) for s in range(8) for n in range(400)]
+    # The small source has a tenth of the rows and a quarter of the weight.
+    assert 0.2 < sum(r.source == "small" for r in rows if r.slot < 100) / 800 < 0.3

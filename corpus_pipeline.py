@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.llm.decontaminate import drop_leaks
-from hourglass.llm.language import UNKNOWN, identify
+from hourglass.llm.language import UNKNOWN, has_letters, identify
 from hourglass.llm.mixing import in_mixed_order
 from hourglass.llm.neardup import drop_near_duplicates
 from hourglass.llm.shards import with_shards
@@ -18,8 +18,12 @@ from hourglass.sources.sinks import materialize
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told; those without any letters go."""
-    return identify(docs, docs).filter(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    """Documents whose language can be told; those without any letters go.
+
+    All others stay if no row is labelled, as there is no language to learn then.
+    """
+    known = (F.col("lang_pred") != UNKNOWN) | has_letters(F.col("text"))
+    return identify(docs, docs).filter(known).select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -107,3 +107,8 @@ def test_each_shard_is_read_in_the_order_of_the_mixture(spark):
     assert sorted((r.shard, r.slot) for r in rows) == [(s, n) for s in range(8) for n in range(400)]
     # The small source has a tenth of the rows and a quarter of the weight.
     assert 0.2 < sum(r.source == "small" for r in rows if r.slot < 100) / 800 < 0.3
+
+
+def test_a_corpus_without_labels_keeps_its_texts(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, "12 !?", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()] == [1]

@@ -1,6 +1,7 @@
 """Benchmark decontamination: finding edited copies of benchmark items in documents.
 
-Texts are compared as sequences of lower-case words. A random walk (CGK embedding)
+Texts are compared as sequences of lower-case words; in scripts that put no spaces
+between words, each character counts as one. A random walk (CGK embedding)
 reads a window of words and, at each step, stays or moves on by a random function
 of the word it sees. After an insertion or deletion two walks soon meet again, so
 windows at a small edit distance have embeddings at a small Hamming distance.
@@ -15,8 +16,8 @@ matching stretch of the document, which may be up to ``EDIT_RATE`` of the item.
 The benchmark goes to the tasks in blocks of bounded size, one pass over the
 documents for each; documents are never shuffled.
 
-Items of fewer than ``MIN_WORDS`` words are no evidence of a leak and match
-nothing, like null and empty texts. Repeated documents and items are each
+Items of fewer than ``MIN_WORDS`` words are found by their exact sequence of words.
+Null texts and items without words match nothing. Repeated documents and items are each
 reported. Empty tables give an empty result.
 """
 
@@ -27,10 +28,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourglass.llm.textscan import mix_bits, text_bytes, word_hashes
+from hourglass.llm.textscan import mix_bits, sequence_hashes, text_bytes, word_hashes
 from hourglass.runtime import ship_package
 
 EDIT_RATE = 0.2
@@ -43,12 +44,19 @@ STRIDE = 4
 LARGEST_WINDOW = 64
 ITEM_BLOCK_BYTES = 4 << 20
 SLICE_WORDS = 1 << 18
+# The plain range comes first, as it rules out most characters without a look at their script.
+UNSPACED = r"([\x{E00}-\x{3FFFF}&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]])"
 LEAKS = "doc_id long, item_id long, edits int, item_words int, first_word long"
 
 # Letters, digits and all bytes of non-ASCII characters belong to words.
 WORD_BYTES = np.array([b if b >= 128 or chr(b).isalnum() else 0 for b in range(256)], np.uint8)
 
 
+def spaced(text: Column) -> Column:
+    """Lower-case ``text`` with spaces around each character that is a word of its own."""
+    return F.regexp_replace(F.lower(text), UNSPACED, " $1 ")
+
+
 def repetitions(recall: float = RECALL) -> int:
     """Samples needed so that two windows which agree on most steps meet in one of them."""
     return math.ceil(math.log(1 - recall) / math.log(1 - STEP_AGREEMENT ** SAMPLED_STEPS))
@@ -92,6 +100,10 @@ class ItemIndex:
             if len(item) >= MIN_WORDS:
                 by_size.setdefault(window_size(len(item)), []).append(i)
         self.tables = {size: self._tables(members, size) for size, members in by_size.items()}
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for i, item in enumerate(self.items):
+            if 0 < len(item) < MIN_WORDS:
+                self.short.setdefault(len(item), {}).setdefault(int(sequence_hashes(item, len(item))[0]), []).append(i)
 
     def _tables(self, members: list[int], size: int) -> list[tuple]:
         places = [np.arange(len(self.items[i]) - size + 1) for i in members]
@@ -137,8 +149,20 @@ class ItemIndex:
         for group in np.split(found, np.flatnonzero(np.diff(found[:, 0])) + 1):
             for at in range(0, len(group), 10_000):
                 self._verify(words, offsets, group[at:at + 10_000], best)
+        self._find_short(words, offsets, best)
         return best
 
+    def _find_short(self, words: np.ndarray, offsets: np.ndarray, best: dict) -> None:
+        """Add to ``best`` the first exact copy of each short item in each text."""
+        for size, items in self.short.items():
+            known, hashes = np.sort(np.array(list(items), np.uint64)), sequence_hashes(words, size)
+            hits = np.flatnonzero(known.take(np.searchsorted(known, hashes), mode="clip") == hashes)
+            texts = np.searchsorted(offsets, hits, "right") - 1
+            inside = hits + size <= offsets[texts + 1]
+            for at, text in zip(hits[inside].tolist(), texts[inside].tolist()):
+                for item in items[int(hashes[at])]:
+                    best.setdefault((text, item), (0, at - int(offsets[text])))
+
     def _verify(self, words: np.ndarray, offsets: np.ndarray, group: np.ndarray, best: dict) -> None:
         """Keep in ``best`` the candidates of one item that are leaks."""
         item, starts = int(group[0, 0]), group[:, 1]
@@ -174,7 +198,7 @@ def edit_distances(item: np.ndarray, stretches: np.ndarray) -> tuple[np.ndarray,
 
 def item_indexes(benchmark: DataFrame, recall: float = RECALL) -> Iterator:
     """Broadcast indexes that cover ``benchmark`` (item_id, text) in blocks of about ``ITEM_BLOCK_BYTES``."""
-    items = benchmark.filter(F.col("text").isNotNull()).select(F.col("item_id").cast("long").alias("item_id"), "text")
+    items = benchmark.filter(F.col("text").isNotNull()).select(F.col("item_id").cast("long").alias("item_id"), spaced(F.col("text")).alias("text"))
     total = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = -(-total // ITEM_BLOCK_BYTES)
     for block in range(blocks):
@@ -196,7 +220,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, recall: float = RECALL) ->
     ``edits`` is the distance in words, ``first_word`` about where the copy starts.
     """
     ship_package(docs.sparkSession)
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower("text").alias("_text"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), spaced(F.col("text")).alias("_text"))
     out = docs.sparkSession.createDataFrame([], LEAKS)
     for index in item_indexes(benchmark, recall):
         def run(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
@@ -225,5 +249,5 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, recall: float = RECALL) ->
                 clean[[text for text, _ in _batch_leaks(index, batch)]] = False
                 kept = batch.filter(pa.array(clean))
                 yield kept.select([c for c in batch.schema.names if c != "_text"])
-        docs = docs.withColumn("_text", F.lower("text")).mapInArrow(run, schema)
+        docs = docs.withColumn("_text", spaced(F.col("text"))).mapInArrow(run, schema)
     return docs

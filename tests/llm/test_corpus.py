@@ -112,3 +112,13 @@ def test_each_shard_is_read_in_the_order_of_the_mixture(spark):
 def test_a_corpus_without_labels_keeps_its_texts(spark):
     docs = spark.createDataFrame([(1, "some text", None), (2, "12 !?", None), (3, None, None)], "doc_id long, text string, lang string")
     assert [r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()] == [1]
+
+
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    # Made-up texts; the second document holds the Chinese item with one character changed.
+    docs = spark.createDataFrame([(1, "so: Seven times EIGHT, they said"), (2, "他说今天的天气很好我们一起去公园散步吧然后回家"),
+                                  (3, "seven times"), (4, "eight times seven")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "seven times eight"), (2, "今天的天气真好我们一起去公园散步吧"), (3, "?")], "item_id long, text string")
+    found = decontaminate.find_leaks(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.edits) for r in found} == {(1, 1, 0), (2, 2, 1)}
+    assert decontaminate.find_leaks(docs, benchmark.filter("item_id = 1")).count() == 1

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourglass.llm import decontaminate, language, lines, mixing, neardup, repeats, shards, topk, warc
+from hourglass.llm import bpe, decontaminate, language, lines, mixing, neardup, phrases, repeats, shards, topk, warc
 from hourglass.sources.sinks import run_dir
 
 
@@ -69,3 +71,21 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
 def search_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best inner products for every fiftieth vector."""
     return topk.top_k(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, 5)
+
+
+def tokenize_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Token count and digests of the ids of every document, and of the bytes they decode to.
+
+    ``tokenizers`` is the folder of the rank file, by default the one that TOKENIZER_DIR names.
+    """
+    with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        ranks = file.read()
+    encoded = bpe.encode(table(spark, folder, "documents").select("doc_id", "text"), ranks)
+    return bpe.decode(encoded, ranks).select(
+        "doc_id", F.expr("octet_length(token_ids) div 4").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def mine_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The best-scored frequent phrases of each language."""
+    return phrases.collocations(table(spark, folder, "documents"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourglass.sources.sinks import materialize
+from hourglass.sources.sinks import Scratch
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -15,18 +15,20 @@ def components(edges: DataFrame) -> DataFrame:
     smallest of them, until every node hangs directly on its component's smallest node.
     Minima are combined before they are shuffled, so a node may have any number of neighbours.
     """
-    edges = materialize(edges.filter(F.col("a") != F.col("b"))
+    scratch = Scratch()
+    edges = scratch.store(edges.filter(F.col("a") != F.col("b"))
                         .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
     state = None
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         large = both.join(lowest, "u").filter(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
-        large = materialize(large.filter(F.col("u") != F.col("v")).distinct())
+        large = scratch.store(large.filter(F.col("u") != F.col("v")).distinct())
         lowest = large.groupBy("u").agg(F.min("v").alias("m"))
         small = (large.join(lowest, "u").filter(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .unionByName(lowest.select("u", F.col("m").alias("v"))))
-        edges = materialize(small.filter(F.col("u") != F.col("v")).distinct())
+        before, edges = edges, scratch.store(small.filter(F.col("u") != F.col("v")).distinct())
+        scratch.drop(before, large)
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == state:
             break

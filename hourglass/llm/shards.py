@@ -1,12 +1,16 @@
 """Sharding by balanced label propagation.
 
 Documents that belong together share a group, and a document may be in several: one
-for its text and one for each long passage that others hold too. Documents are lined
-up by one of their groups and cut into equal runs, so most groups start in one shard. In
-each round, a document asks to move to the shard that holds most members of its groups.
-For each pair of shards, as many may go one way as come the other way, and a few more
-while the target has room; half of a flow at most, or linked documents would only swap
-places. Rounds go on as long as they bring more members together.
+for its text and one for each long passage that others hold too. Documents in groups are
+lined up by one of their groups and cut into equal runs, so most groups start in one shard.
+In each round, a document asks to move to the shard that holds most members of its groups.
+All moves that fit are granted at once: a shard takes in as many as it has room for, given
+those who leave it. Half of the groups may only move up in a round and the other half only
+down, or linked documents would swap places. Rounds go on until two of them bring less than
+a hundredth of the members to the rest of their groups.
+
+Documents without a group fill the room that is left. They stand at both ends of each shard,
+so that the last, even cuts fall between them and not within groups.
 
 At last, documents are put in order of shard and group and cut into equal runs,
 which makes the counts differ by one at most and gives each document its slot.
@@ -30,9 +34,10 @@ from hourglass.llm.repeats import anchored_runs
 from hourglass.llm.textscan import text_bytes
 from hourglass.operators.scan import global_position
 from hourglass.runtime import ship_package
-from hourglass.sources.sinks import materialize
+from hourglass.sources.sinks import Scratch
 
 ROOM = 0.05
+LEAST_GAIN = 0.01
 SPAN = 16
 
 
@@ -45,63 +50,97 @@ def cut_evenly(rows: DataFrame, order: list[Column], shards: int) -> DataFrame:
 
 
 def gather_groups(links: DataFrame, shards: int) -> DataFrame:
-    """``node, start, label`` of every node of ``links`` (node, group_id).
+    """``node, label, side, start`` of every node of ``links`` (node, group_id).
 
-    ``label`` is a shard that holds many members of the node's groups; ``start`` keeps
-    the members of a group side by side within it.
+    ``label`` is the shard that holds most members of the node's groups, if they fit. In order
+    of ``side`` and ``start``, members of a group are side by side, and nodes without one are
+    at both ends.
     """
-    links = materialize(links.distinct())
+    scratch = Scratch()
+    links = scratch.store(links.distinct())
+    everyone = links.select("node").distinct().count()
     sizes = links.groupBy("group_id").agg(F.count(F.lit(1)).alias("members")).filter(F.col("members") > 1)
-    shared = links.join(sizes, "group_id")
-    first = shared.groupBy("node").agg(F.min(F.xxhash64("group_id")).alias("start"))
-    nodes = (links.select("node").distinct().join(first, "node", "left")
-             .select("node", F.coalesce("start", F.xxhash64("node")).alias("start")))
-    labels = materialize(cut_evenly(nodes, [F.col("start"), F.col("node")], shards)
-                         .select("node", "start", F.col("shard").alias("label")))
-    everyone = labels.count()
+    members = links.join(sizes, "group_id")
+    starts = members.groupBy("node").agg(F.min(F.xxhash64("group_id")).alias("start"))
+    labels = scratch.store(cut_evenly(starts, [F.col("start"), F.col("node")], shards)
+                           .select("node", "start", F.col("shard").alias("label")))
+    grouped = labels.count()
+    # A group larger than a shard is at home wherever it starts.
     home_group = F.when(F.col("members") * shards > everyone, F.xxhash64("group_id", "label")).otherwise(F.col("group_id"))
-    shared = materialize(shared.join(labels, "node").select("node", home_group.alias("group_id")))
-    together, best = -1.0, labels
+    shared = scratch.store(members.join(labels, "node").select("node", home_group.alias("group_id")))
+    # Without nodes to fill shards up, a shard needs some room to take in a group before others leave.
+    capacity = max(everyone, grouped * (1 + ROOM)) / shards
+    wanted, before = grouped * LEAST_GAIN, None
     for turn in count():
-        held = materialize(shared.join(labels, "node").groupBy("group_id").agg(
+        held = scratch.store(shared.join(labels, "node").groupBy("group_id").agg(
             F.array(*[F.count_if(F.col("label") == s) for s in range(shards)]).alias("held")))
-        pairs = held.select(F.sum(F.aggregate("held", F.lit(0.0), lambda a, n: a + n.cast("double") * n))).first()[0] or 0.0
-        if pairs <= together:
-            return best
-        together, best = pairs, labels
-        labels = _moved(labels, shared.join(held, "group_id"), everyone, shards, turn)
-        if labels is None:
-            return best
-
-
-def _moved(labels: DataFrame, held: DataFrame, everyone: int, shards: int, turn: int) -> DataFrame | None:
-    """``labels`` after one round, or None if no move is allowed."""
+        astray = held.select(F.sum(F.aggregate("held", F.lit(0).cast("long"), lambda a, n: a + n) - F.array_max("held"))).first()[0] or 0
+        if turn % 2 == 0:
+            if astray == 0 or (before is not None and before - astray <= wanted):
+                break
+            before = astray
+        moved = scratch.store(_moved(labels, shared.join(held, "group_id"), capacity, shards, turn))
+        scratch.drop(labels, held)
+        labels = moved
+    scratch.drop(shared, held)
+    return _filled(links, labels, everyone, shards)
+
+
+def _moved(labels: DataFrame, held: DataFrame, capacity: float, shards: int, turn: int) -> DataFrame:
+    """``labels`` after one round."""
     # All members of a group break a tie between shards in the same way.
     votes = [F.sum(F.get("held", F.lit(s)) + F.pmod(F.xxhash64("group_id", F.lit(s)), F.lit(1000)) / 1e7) for s in range(shards)]
     homes = (held.groupBy("node").agg(F.array(*votes).alias("votes"))
              .select("node", (F.array_position("votes", F.array_max("votes")) - 1).cast("int").alias("home")))
-    wishes = materialize(labels.join(homes, "node", "left").withColumn("home", F.coalesce("home", "label")))
-    # At most shards * shards rows: one per pair of shards.
+    upwards = F.pmod(F.col("start") + turn, F.lit(2)) == 0
+    wishes = (labels.join(homes, "node")
+              .withColumn("home", F.when((F.col("home") > F.col("label")) == upwards, F.col("home")).otherwise(F.col("label"))))
+    # At most shards * shards rows: one for each pair of shards.
     flows = {(r.label, r.home): r.n for r in wishes.groupBy("label", "home").agg(F.count(F.lit(1)).alias("n")).collect()}
-    quotas = []
-    for (label, home), n in flows.items():
-        if label != home:
-            room = everyone * (1 + ROOM) / shards - sum(m for (s, _), m in flows.items() if s == home)
-            allowed = flows.get((home, label), 0) + max(0.0, room) / (shards - 1)
-            if allowed > 0:
-                quotas.append((label, home, min(0.5, allowed / n)))
-    if not quotas:
-        return None
-    quota = labels.sparkSession.createDataFrame(quotas, "label int, home int, quota double")
-    chance = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(1 << 20)) / (1 << 20)
-    return materialize(wishes.join(F.broadcast(quota), ["label", "home"], "left").select(
-        "node", "start", F.when(chance < F.col("quota"), F.col("home")).otherwise(F.col("label")).alias("label")))
+    granted = [(label, home, share) for (label, home), share in grant(flows, capacity).items()]
+    quota = labels.sparkSession.createDataFrame(granted, "label int, home int, share double")
+    chance = F.pmod(F.xxhash64("start", F.lit(turn)), F.lit(1 << 20)) / (1 << 20)
+    return wishes.join(F.broadcast(quota), ["label", "home"], "left").select(
+        "node", "start", F.when(chance < F.col("share"), F.col("home")).otherwise(F.col("label")).alias("label"))
+
+
+def grant(flows: dict[tuple[int, int], int], capacity: float) -> dict[tuple[int, int], float]:
+    """The share of each flow between two different shards that leaves no shard above ``capacity``.
+
+    ``flows`` counts who wants to go from one shard to another, or to stay. A shard that is too
+    full already takes nobody in.
+    """
+    shares = {pair: 1.0 for pair in flows if pair[0] != pair[1]}
+    while True:
+        full = False
+        for shard in {home for _, home in shares}:
+            present = sum(n for (label, _), n in flows.items() if label == shard)
+            leaving = sum(flows[pair] * share for pair, share in shares.items() if pair[0] == shard)
+            coming = sum(flows[pair] * share for pair, share in shares.items() if pair[1] == shard)
+            if coming > 0.5 and present - leaving + coming > capacity + 0.5:
+                fits = max(0.0, capacity - present + leaving) / coming
+                shares = {pair: share * fits if pair[1] == shard else share for pair, share in shares.items()}
+                full = True
+        if not full:
+            return shares
+
+
+def _filled(links: DataFrame, labels: DataFrame, everyone: int, shards: int) -> DataFrame:
+    """``labels`` and the nodes of ``links`` without a group, dealt out by the room in each shard."""
+    sizes = {r.label: r.n for r in labels.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    room = [max(0.0, everyone / shards - sizes.get(s, 0)) for s in range(shards)]
+    place = F.pmod(F.xxhash64("node", F.lit("place")), F.lit(1 << 30)) / (1 << 30) * sum(room)
+    label = sum((F.when(place >= sum(room[:s]), 1).otherwise(0) for s in range(1, shards)), F.lit(0))
+    alone = links.select("node").distinct().join(labels, "node", "left_anti").select(
+        "node", label.cast("int").alias("label"), (F.pmod(F.xxhash64("node"), F.lit(2)) * 2).cast("int").alias("side"),
+        F.xxhash64("node").alias("start"))
+    return labels.select("node", "label", F.lit(1).alias("side"), "start").unionByName(alone)
 
 
 def even_shards(rows: DataFrame, links: DataFrame, shards: int) -> DataFrame:
     """``rows`` (node, group_id, doc_id, ...) with ``shard`` and ``slot``; counts of shards differ by one at most."""
-    order = [F.col(c) for c in ("label", "start", "group_id", "doc_id")]
-    return cut_evenly(rows.join(gather_groups(links, shards), "node"), order, shards).drop("node", "start", "label")
+    order = [F.col(c) for c in ("label", "side", "start", "group_id", "doc_id")]
+    return cut_evenly(rows.join(gather_groups(links, shards), "node"), order, shards).drop("node", "label", "side", "start")
 
 
 def shard_equal_texts(docs: DataFrame, shards: int = 8) -> DataFrame:

@@ -122,3 +122,24 @@ def test_short_items_and_scripts_without_spaces_are_found(spark):
     found = decontaminate.find_leaks(docs, benchmark).collect()
     assert {(r.doc_id, r.item_id, r.edits) for r in found} == {(1, 1, 0), (2, 2, 1)}
     assert decontaminate.find_leaks(docs, benchmark.filter("item_id = 1")).count() == 1
+
+
+def test_the_pipeline_tells_languages_and_takes_any_other_column(spark, tmp_path):
+    # Made-up rows: two invented languages, two missing labels, copies, a leak and odd texts.
+    rng = random.Random(9)
+    letters = {"aa": "abcdefg", "bb": "mnopqrs"}
+    write = lambda lang: " ".join("".join(rng.choices(letters[lang], k=6)) for _ in range(60))
+    rows = [(i, write(lang), lang, "x") for i in range(0, 80, 2) for lang in ["aa" if i % 4 else "bb"]]
+    rows += [(101, write("aa"), None, "y"), (103, write("bb"), None, None), (105, rows[0][1], "bb", "x"), (105, rows[0][1], "bb", "x"),
+             (107, None, "aa", "x"), (109, "12 !?", "aa", "x"), (111, write("aa") + " " + rows[1][1], "aa", "x"), (None, write("bb"), "bb", "x")]
+    names = ["score", "lang_pred", "shard", "slot", "host", "mix_position", "mix_block", "_text", "_group", "label", "node"]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").selectExpr("*", *[f"'own' AS {n}" for n in names])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, rows[1][1])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    result = corpus_pipeline.run(spark, str(tmp_path))
+    assert set(result.columns) == set(docs.columns)
+    got = {r.doc_id: r for r in result.collect()}
+    assert set(got) == {i for i, *_ in rows} - {rows[1][0], 105, 107, 109, 111}
+    assert (got[101].lang, got[103].lang) == ("aa", "bb")
+    assert all(r[n] == "own" for r in got.values() for n in names if n not in ("shard", "slot"))
+    assert sorted(r.shard for r in got.values()) == sorted(i * 8 // len(got) for i in range(len(got)))

@@ -57,3 +57,9 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     if fs.exists(p):
         fs.delete(p, False)
     fs.rename(tmp, p)
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has written."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)

@@ -13,6 +13,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hourglass.sources import files
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
@@ -70,3 +72,28 @@ def materialize(df: DataFrame) -> DataFrame:
     path = run_dir(spark, "stored")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+class Scratch:
+    """Intermediate results of one job that can be deleted once nothing reads them any more.
+
+    A loop that stores a table in each round drops the one before it, so it needs the
+    room of its last rounds only.
+    """
+
+    def __init__(self):
+        self._stored: list[tuple[DataFrame, str]] = []
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """As ``materialize``, into a folder that ``drop`` knows."""
+        path = run_dir(df.sparkSession, "scratch")
+        df.write.parquet(path)
+        out = df.sparkSession.read.schema(df.schema).parquet(path)
+        self._stored.append((out, path))
+        return out
+
+    def drop(self, *frames: DataFrame | None) -> None:
+        """Delete what ``store`` wrote for these frames; others are left alone."""
+        for df, path in [x for x in self._stored if any(x[0] is f for f in frames)]:
+            files.delete(df.sparkSession, path)
+        self._stored = [x for x in self._stored if not any(x[0] is f for f in frames)]

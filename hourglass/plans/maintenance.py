@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourglass.functions import columns as C
@@ -49,13 +49,18 @@ def _persist(spark: SparkSession, out: str, outcomes: DataFrame, table: DataFram
 
 # --------------------------------------------------------------------------- registrations
 
-def registration_outcomes(t: Tables) -> DataFrame:
+def registrations(t: Tables) -> DataFrame:
+    """Registration requests with the reason their own values give to reject them (``_static``)."""
     r = (t.user_requests.filter(F.col("op") == "register").select("seq", "ts", "name", "email")
          .withColumn("stored_email", F.lower("email")))
     static = (F.when(F.col("email").isNull() | ~C.is_valid_email("email")
                      | (F.length("email") > 255), "invalid_email")
               .when(F.length("name") > 50, "name_too_long"))
-    r = r.withColumn("_static", static)
+    return r.withColumn("_static", static)
+
+
+def registration_outcomes(t: Tables) -> DataFrame:
+    r = registrations(t)
     existing = t.users.select(F.col("email").alias("stored_email"), F.lit(True).alias("_taken"))
     valid = r.filter(F.col("_static").isNull())
     first = (valid.groupBy("stored_email")
@@ -74,6 +79,16 @@ def registration_outcomes(t: Tables) -> DataFrame:
     return decided.unionByName(rejected).withColumn("accepted", F.col("reason").isNull())
 
 
+def new_accounts(accepted: DataFrame) -> DataFrame:
+    """Users rows of accepted registrations, with the defaults of a new account."""
+    return accepted.select(
+        F.col("user_id").alias("id"), "name", F.col("stored_email").alias("email"),
+        F.lit(True).alias("is_active"), F.lit("user").alias("role"),
+        F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"),
+        F.lit(False).alias("is_locked"), F.lit(None).cast("timestamp").alias("last_failed_login"),
+        F.lit(0).alias("failed_attempts"))
+
+
 def register_users(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:
     """Validate registrations, reject taken or repeated addresses, add accounts with defaults.
 
@@ -83,13 +98,7 @@ def register_users(spark: SparkSession, source, out_dir: str | None = None) -> D
     t = as_tables(spark, source)
     # Stored, so that the outcomes and the new accounts hold the same ids.
     o = materialize(registration_outcomes(t))
-    new_users = o.filter("accepted").select(
-        F.col("user_id").alias("id"), "name", F.col("stored_email").alias("email"),
-        F.lit(True).alias("is_active"), F.lit("user").alias("role"),
-        F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"),
-        F.lit(False).alias("is_locked"), F.lit(None).cast("timestamp").alias("last_failed_login"),
-        F.lit(0).alias("failed_attempts"))
-    table = t.users.unionByName(new_users)
+    table = t.users.unionByName(new_accounts(o.filter("accepted")))
     out = output_dir(spark, out_dir, "register_users")
     written = _persist(spark, out, o, table, "users")
     return written.select("seq", "accepted", "reason", "user_id", "name", "stored_email")
@@ -100,7 +109,7 @@ def register_users(spark: SparkSession, source, out_dir: str | None = None) -> D
 ROLES = ("user", "admin")
 
 
-def _patch_requests(t: Tables) -> DataFrame:
+def user_patch_requests(t: Tables) -> DataFrame:
     p = t.user_requests.filter(F.col("op") == "patch")
     name_c = C.strip_ws("name")
     email_c = F.lower(C.strip_ws("email"))
@@ -122,6 +131,19 @@ def _patch_requests(t: Tables) -> DataFrame:
             .withColumn("_bad_role", F.col("role_c").isNotNull() & ~F.col("role_c").isin(*ROLES)))
 
 
+def patch_reason(admin: Column, taken: Column) -> Column:
+    """Why a prepared user patch is refused, given whether its actor is an admin and its email is taken; null if it isn't."""
+    return (
+        F.when(F.col("_actor_known").isNull(), "forbidden")
+        .when(~admin & ~F.col("actor_id").eqNullSafe(F.col("target")), "forbidden")
+        .when(F.col("_target_known").isNull(), "not_found")
+        .when(~admin & (F.col("role_c").isNotNull() | F.col("is_active").isNotNull()), "forbidden")
+        .when(F.col("_no_fields"), "no_fields")
+        .when(F.col("_field_reason").isNotNull(), F.col("_field_reason"))
+        .when(taken, "email_taken")
+        .when(F.col("_bad_role"), "invalid_role"))
+
+
 def _timeline(stored: DataFrame, events: DataFrame, value: str) -> DataFrame:
     """Intervals ``[from, to)`` of a per-user value: stored first, then each accepted change.
 
@@ -156,23 +178,14 @@ def _decide(p: DataFrame, roles: DataFrame, emails: DataFrame) -> DataFrame:
                      & _during(F.col("_at"), F.col("at"), F.col("until")))
              .select("seq").distinct().withColumn("_taken", F.lit(True)))
     d = pa.join(actor_role, "seq", "left").join(taken, "seq", "left")
-    admin = F.coalesce(F.col("_admin"), F.lit(False))
-    reason = (
-        F.when(F.col("_actor_known").isNull(), "forbidden")
-        .when(~admin & ~F.col("actor_id").eqNullSafe(F.col("target")), "forbidden")
-        .when(F.col("_target_known").isNull(), "not_found")
-        .when(~admin & (F.col("role_c").isNotNull() | F.col("is_active").isNotNull()), "forbidden")
-        .when(F.col("_no_fields"), "no_fields")
-        .when(F.col("_field_reason").isNotNull(), F.col("_field_reason"))
-        .when(F.coalesce(F.col("_taken"), F.lit(False)), "email_taken")
-        .when(F.col("_bad_role"), "invalid_role"))
+    reason = patch_reason(F.coalesce(F.col("_admin"), F.lit(False)), F.coalesce(F.col("_taken"), F.lit(False)))
     return d.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()) \
         .drop("_at", "_admin", "_taken")
 
 
 def patch_outcomes(t: Tables) -> DataFrame:
     """Acceptance of every user patch, settled as a fixpoint over the role and address timelines."""
-    p = _patch_requests(t)
+    p = user_patch_requests(t)
     stored_roles = t.users.select(F.col("id").alias("user"), F.col("role").alias("role_c"))
     stored_emails = t.users.select(F.col("id").alias("user"), F.col("email").alias("email_c"))
     accepted = None
@@ -301,20 +314,27 @@ def admin_grant_lineage(spark: SparkSession, source) -> DataFrame:
 
 # --------------------------------------------------------------------------- projects
 
+def project_creations(t: Tables) -> DataFrame:
+    statuses = t.statuses.select(F.col("id").alias("status_id"), F.lit(True).alias("_status_known"))
+    return (t.project_requests.filter(F.col("op") == "create").withColumn("name_c", C.strip_ws("name"))
+            .join(statuses, "status_id", "left"))
+
+
+def creation_reason(role: Column) -> Column:
+    """Why a project is not created for an actor of this role (null: no such user); null if it is."""
+    return (F.when(F.col("name_c").isNull() | (F.col("name_c") == ""), "empty_name")
+            .when(F.col("status_id").isNull() | (F.col("status_id") <= 0), "invalid_status")
+            .when(role.isNull(), "unauthorized")
+            .when(role != "admin", "forbidden")
+            .when(F.col("_status_known").isNull(), "unknown_status")
+            .when(F.length("name_c") > 255, "name_too_long"))
+
+
 def create_projects(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:
     """Admin-only project creation; accepted requests get new ids and are appended."""
     t = as_tables(spark, source)
-    r = t.project_requests.filter(F.col("op") == "create").withColumn("name_c", C.strip_ws("name"))
     actors = t.users.select(F.col("id").alias("actor_id"), F.col("role").alias("_role"))
-    statuses = t.statuses.select(F.col("id").alias("status_id"), F.lit(True).alias("_status_known"))
-    r = r.join(actors, "actor_id", "left").join(statuses, "status_id", "left")
-    reason = (F.when(F.col("name_c").isNull() | (F.col("name_c") == ""), "empty_name")
-              .when(F.col("status_id").isNull() | (F.col("status_id") <= 0), "invalid_status")
-              .when(F.col("_role").isNull(), "unauthorized")
-              .when(F.col("_role") != "admin", "forbidden")
-              .when(F.col("_status_known").isNull(), "unknown_status")
-              .when(F.length("name_c") > 255, "name_too_long"))
-    r = r.withColumn("reason", reason)
+    r = project_creations(t).join(actors, "actor_id", "left").withColumn("reason", creation_reason(F.col("_role")))
     accepted = _new_ids(r.filter(F.col("reason").isNull()), t.projects, "project_id")
     ok = accepted.select("seq", F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("reason"),
                          "project_id", F.col("name_c").alias("name"), "status_id",
@@ -330,23 +350,29 @@ def create_projects(spark: SparkSession, source, out_dir: str | None = None) ->
     return _persist(spark, output_dir(spark, out_dir, "create_projects"), outcomes, table, "projects")
 
 
+def project_patch_requests(t: Tables) -> DataFrame:
+    statuses = t.statuses.select(F.col("id").alias("status_id"), F.lit(True).alias("_status_known"))
+    projects = t.projects.select(F.col("id").alias("project_id"), F.col("name").alias("s_name"),
+                                 F.col("status_id").alias("s_status"), F.lit(True).alias("_known"))
+    return (t.project_requests.filter(F.col("op") == "patch").withColumn("name_c", C.strip_ws("name"))
+            .join(statuses, "status_id", "left").join(projects, "project_id", "left"))
+
+
+def project_patch_reason(role: Column) -> Column:
+    """Why a project patch by an actor of this role (null: no such user) is refused; null if it isn't."""
+    return (F.when(role.isNull() | (role != "admin"), "forbidden")
+            .when(F.col("name").isNull() & F.col("status_id").isNull(), "no_fields")
+            .when(F.col("name").isNotNull() & (F.col("name_c") == ""), "empty_name")
+            .when(F.col("status_id").isNotNull() & (F.col("status_id") <= 0), "invalid_status")
+            .when(F.col("_known").isNull(), "not_found")
+            .when(F.col("status_id").isNotNull() & F.col("_status_known").isNull(), "unknown_status"))
+
+
 def patch_projects(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:
     """Admin-only partial updates of project name and status, composed in ``(ts, seq)`` order."""
     t = as_tables(spark, source)
-    r = t.project_requests.filter(F.col("op") == "patch").withColumn("name_c", C.strip_ws("name"))
     actors = t.users.select(F.col("id").alias("actor_id"), F.col("role").alias("_role"))
-    statuses = t.statuses.select(F.col("id").alias("status_id"), F.lit(True).alias("_status_known"))
-    projects = t.projects.select(F.col("id").alias("project_id"), F.col("name").alias("s_name"),
-                                 F.col("status_id").alias("s_status"), F.lit(True).alias("_known"))
-    r = (r.join(actors, "actor_id", "left").join(statuses, "status_id", "left")
-         .join(projects, "project_id", "left"))
-    reason = (F.when(F.col("_role").isNull() | (F.col("_role") != "admin"), "forbidden")
-              .when(F.col("name").isNull() & F.col("status_id").isNull(), "no_fields")
-              .when(F.col("name").isNotNull() & (F.col("name_c") == ""), "empty_name")
-              .when(F.col("status_id").isNotNull() & (F.col("status_id") <= 0), "invalid_status")
-              .when(F.col("_known").isNull(), "not_found")
-              .when(F.col("status_id").isNotNull() & F.col("_status_known").isNull(), "unknown_status"))
-    r = r.withColumn("reason", reason)
+    r = project_patch_requests(t).join(actors, "actor_id", "left").withColumn("reason", project_patch_reason(F.col("_role")))
     # One project's accepted patches: a window per patched project.
     w = (Window.partitionBy("project_id").orderBy(*ORDER)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))

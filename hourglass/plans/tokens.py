@@ -27,15 +27,19 @@ def digest(token) -> F.Column:
     """SHA-256 of the token text (UTF-8) as 32 bytes."""
     return F.unhex(F.sha2(C.col(token), 256))
 
+def issue_reason(role: F.Column, target: F.Column) -> F.Column:
+    """Why no token is issued to the ``target`` found for ``_key`` by an actor of this role; null if one is."""
+    return (F.when(role.isNull() | (role != "admin"), "forbidden")
+            .when(F.col("_key").isNull() | (F.col("_key") == ""), "email_required")
+            .when(~C.is_valid_email("email"), "invalid_email")
+            .when(target.isNull(), "unknown_user"))
+
 def issue_outcomes(t: Tables) -> DataFrame:
     r = t.token_requests.filter(F.col("op") == "issue").withColumn("_key", C.email_key("email"))
     actors = t.users.select(F.col("id").alias("actor_id"), F.col("role").alias("_role"))
     targets = t.users.select(F.col("email").alias("_key"), F.col("id").alias("_target"))
     r = r.join(actors, "actor_id", "left").join(targets, "_key", "left")
-    reason = (F.when(F.col("_role").isNull() | (F.col("_role") != "admin"), "forbidden")
-              .when(F.col("_key").isNull() | (F.col("_key") == ""), "email_required")
-              .when(~C.is_valid_email("email"), "invalid_email")
-              .when(F.col("_target").isNull(), "unknown_user"))
+    reason = issue_reason(F.col("_role"), F.col("_target"))
     ok = reason.isNull()
     return r.select(
         "seq", "ts", ok.alias("accepted"), reason.alias("reason"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hourglass.functions import columns as C
 from hourglass.operators.scan import global_position
+from hourglass.operators.versions import read_as_of
 from hourglass.plans.common import DEFAULT_AS_OF
 from hourglass.sources import Tables, as_tables
 from hourglass.sources.sinks import output_dir, write_snapshot
@@ -134,6 +135,27 @@ def redeem_reset_tokens(spark: SparkSession, source, out_dir: str | None = None)
                     F.when(F.col("reason") == "unknown_token", F.lit(None).cast("long"))
                     .otherwise(F.col("user_id")).alias("user_id"))
 
+def rebuild_reset_tokens(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:
+    """The ledger after all logged issues and redemptions, written in the form of ``reset_tokens``.
+
+    An entry is used if its token was presented while it was valid. For that, each entry looks up the
+    last time before its expiry at which its digest was presented, so neither a token presented
+    very often nor entries with equal digests form pairs. No entry is merged or dropped. The
+    new ledger is a snapshot of its own: readers keep the previous one until it is complete.
+    """
+    t = as_tables(spark, source)
+    base = t.reset_tokens.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    issued = issue_outcomes(t).filter("accepted")
+    added = issued.withColumn("id", base + F.col("seq") - issued.agg(F.min("seq")).scalar() + 1)
+    entries = t.reset_tokens.unionByName(added.select(*t.reset_tokens.columns))
+    presented = t.token_requests.filter("op = 'redeem'").select(digest("token").alias("key"), F.col("ts").alias("at"), F.col("ts").alias("value"))
+    asked = entries.select(F.col("token_hash").alias("key"), F.col("expires_at").alias("at"), "id", "user_id", "is_used")
+    rows = read_as_of(asked, presented).select(
+        "id", "user_id", F.col("key").alias("token_hash"), F.col("at").alias("expires_at"),
+        (F.col("is_used") | F.coalesce(F.col("value") >= F.col("at") - token_lifetime(), F.lit(False))).alias("is_used"))
+    path = write_snapshot(rows, os.path.join(output_dir(spark, out_dir, "rebuild_reset_tokens"), "reset_tokens"))
+    return spark.read.parquet(path)
+
 def outstanding_tokens(spark: SparkSession, source, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Ledger entries still usable at ``as_of`` after every redemption up to it."""
     t = as_tables(spark, source)

@@ -136,12 +136,8 @@ def frequent_suffixes(docs: DataFrame, marked: np.ndarray) -> DataFrame:
             for i in range(1, LONGEST):
                 there = there & goes_on[np.minimum(at + i - 1, len(goes_on) - 1)]
                 columns.append(np.where(there, words.hashes[np.minimum(at + i, len(goes_on) - 1)].view(np.int64), 0))
-            order = np.lexsort(columns[::-1])
-            columns = [c[order] for c in columns]
-            first = np.flatnonzero(np.append(True, np.any([c[1:] != c[:-1] for c in columns], 0))[:len(at)])
-            n = np.diff(first, append=len(at))
-            lang = languages.dictionary.take(pa.array(columns[0][first]))
-            yield _batch(schema, lang=lang, n=n, **{w: c[first] for w, c in zip(WORDS, columns[1:])})
+            lang = languages.dictionary.take(pa.array(columns[0]))
+            yield _batch(schema, lang=lang, n=np.ones(len(at), np.int64), **dict(zip(WORDS, columns[1:])))
 
     suffixes = docs.mapInArrow(run, ", ".join(["lang string", *[f"{w} long" for w in WORDS], "n long"]))
     return suffixes.groupBy("lang", *WORDS).agg(F.sum("n").alias("n"))

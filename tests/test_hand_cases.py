@@ -7,7 +7,7 @@ import datetime as dt
 
 import pytest
 
-from hourglass.plans import accounts, listings, maintenance, quality, reports, sessions, tokens
+from hourglass.plans import accounts, ingest, listings, maintenance, quality, reports, sessions, tokens
 from hourglass.plans.common import Viewer
 from hourglass.sources import Tables, schemas
 
@@ -285,3 +285,13 @@ def test_cascade_delete_of_a_project(spark, base):
     assert sessions_removed == [101, 102, 103, 105, 106]
     assert {(r.table_name, r.row_id, r.cause) for r in removed if r.table_name == "projects"} == {
         ("projects", 11, "direct")}
+
+
+def test_request_ids_may_be_any_64_bit_integer(spark):
+    # Made-up requests: the longest id, one too long, and stops with and without a proper id.
+    routes = [f"PATCH /api/v1/users/{2**63 - 1}/", f"PATCH /api/v1/users/{2**63}/", "PATCH /api/v1/work-sessions/stop/7/",
+              "PATCH /api/v1/work-sessions/stop/x7/"]
+    rows = spark.createDataFrame([(i, dt.datetime(2024, 1, 1), r, 1, '{"name": "n"}') for i, r in enumerate(routes)],
+                                 "seq long, ts timestamp, route string, actor_id long, body string")
+    got = {r.seq: (r.path_id, r.reason) for r in ingest.decode_requests(rows).collect()}
+    assert got == {0: (2**63 - 1, None), 1: (None, "wrong_type"), 2: (7, None), 3: (None, "wrong_type")}

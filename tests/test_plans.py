@@ -2,7 +2,11 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from hourglass.operators.scan import stored_in_order
 from hourglass.plans import activity, listings, reports
+from hourglass.sources import as_tables
 
 
 def _plan(df):
@@ -30,6 +34,9 @@ def test_a_page_is_a_top_k(spark, sf_dir):
 
 
 def test_whole_listing_is_numbered_without_a_single_partition_window(spark, sf_dir):
-    plan = _plan(listings.list_sessions(spark, sf_dir))
-    # The only window without partitioning runs over one row per partition.
-    assert "rangepartitioning(start_at" in plan.lower() or "RangePartitioning" in plan
+    lines = _plan(listings.list_sessions(spark, sf_dir)).splitlines()
+    gathered = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
+    # Only the totals of each partition reach a single task.
+    assert gathered and all("HashAggregate(keys=[_part" in lines[i + 1] for i in gathered)
+    stored = stored_in_order(as_tables(spark, sf_dir).work_sessions.select("id", "start_at"), [F.desc("start_at"), F.desc("id")])
+    assert stored.select("_part").distinct().count() > 1

@@ -38,5 +38,14 @@ def test_whole_listing_is_numbered_without_a_single_partition_window(spark, sf_d
     gathered = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
     # Only the totals of each partition reach a single task.
     assert gathered and all("HashAggregate(keys=[_part" in lines[i + 1] for i in gathered)
-    stored = stored_in_order(as_tables(spark, sf_dir).work_sessions.select("id", "start_at"), [F.desc("start_at"), F.desc("id")])
-    assert stored.select("_part").distinct().count() > 1
+
+
+def test_a_sorted_copy_is_spread_over_partitions(spark, sf_dir):
+    # Small partitions would be joined into one.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = as_tables(spark, sf_dir).work_sessions.select("id", "start_at")
+        stored = stored_in_order(rows, [F.desc("start_at"), F.desc("id")])
+        assert stored.select("_part").distinct().count() > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

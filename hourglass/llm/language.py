@@ -135,15 +135,17 @@ def bits_per_byte(data: np.ndarray, offsets: np.ndarray, table: np.ndarray, prof
 
 
 def labelled_samples(labelled: DataFrame, rows: int = SAMPLE_ROWS, chars: int = SAMPLE_CHARS) -> dict[str, str]:
-    """Lower-case sample text per language: the first ``chars`` characters of ``rows`` rows each.
+    """Lower-case sample text per language: a passage of ``chars`` characters from each of ``rows`` rows.
 
-    Rows are picked by a hash of their text. The sample is bounded by these two
+    Rows, and where in a text its passage starts, are picked by a hash of the text, so
+    any part of any text can be learned from. The sample is bounded by these two
     parameters and the number of languages.
     """
     pick = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
+    passage = F.pmod(F.hash("text"), F.greatest(F.length("text") - chars, F.lit(0)) + 1) + 1
     picked = (labelled.filter(F.col("lang").isNotNull() & has_letters(F.col("text"))).select("lang", "text")
               .withColumn("n", F.row_number().over(pick)).filter(F.col("n") <= rows)
-              .select("lang", F.lower(F.substring("text", 1, chars)).alias("text")))
+              .select("lang", F.lower(F.substr("text", passage, F.lit(chars))).alias("text")))
     samples: dict[str, list[str]] = {}
     for row in picked.collect():
         samples.setdefault(row.lang, []).append(row.text)

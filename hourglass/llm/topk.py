@@ -104,9 +104,10 @@ def _search(k: int):
                 order = np.argsort(v, axis=0, kind="stable")
                 columns: list[list] = [[], [], [], [], []]
                 for i in range(len(q)):
-                    at = np.searchsorted(ids, q_ids[i])
-                    own = np.flatnonzero((ids[at:at + 1000] == q_ids[i]) & (copies[at:at + 1000] == q_copies[i]))
-                    best, scores = threshold_top_k(q[i], v, order, k, int(at + own[0]) if len(own) else -1)
+                    at, end = np.searchsorted(ids, q_ids[i]), np.searchsorted(ids, q_ids[i], "right")
+                    own = at + np.searchsorted(copies[at:end], q_copies[i])
+                    held = own < end and copies[own] == q_copies[i]
+                    best, scores = threshold_top_k(q[i], v, order, k, int(own) if held else -1)
                     for column, values in zip(columns, (np.full(len(best), q_ids[i]), np.full(len(best), q_copies[i]),
                                                         ids[best], copies[best], scores.astype(np.int64))):
                         column.append(values)

@@ -4,6 +4,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -54,6 +55,23 @@ def test_sources_stay_within_a_block_of_their_target(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_long_mixtures_stay_within_a_block_of_uneven_weights(spark):
+    weights = {"a": 0.4004, "b": 0.25, "c": 0.1996, "d": 0.137, "e": 0.013}
+    sizes = spark.createDataFrame([(s, int(200_000 * w) + 2) for s, w in weights.items()], "source string, n long")
+    docs = sizes.selectExpr("source", "explode(sequence(1, n)) AS doc_id")
+    rows = mixing.mix(docs, weights, 1).select("source", "mix_position").toPandas().sort_values("mix_position")
+    assert len(rows) == docs.count() and rows.mix_position.is_unique
+    order = rows.source.to_numpy()[:199_000]
+    for source, weight in weights.items():
+        assert abs((order == source).cumsum() - weight * np.arange(1, len(order) + 1)).max() < 1
+
+
+def test_learning_reads_any_part_of_a_text(spark):
+    labelled = spark.createDataFrame([(f"{'a' * 5000}{i}{'b' * 5000}", "x") for i in range(40)], "text string, lang string")
+    sample = language.labelled_samples(labelled, rows=40, chars=100)["x"]
+    assert len(sample) == 40 * 101 - 1 and {"a", "b"} <= set(sample)
+
+
 def test_shards_are_even_and_keep_equal_texts_together(docs, made_up_docs):
     rows = shards.with_shards(docs, 4).collect()
     sizes = Counter(r.shard for r in rows)

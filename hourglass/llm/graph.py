@@ -18,8 +18,7 @@ def components(edges: DataFrame) -> DataFrame:
     scratch = Scratch()
     edges = scratch.store(edges.filter(F.col("a") != F.col("b"))
                         .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
-    state = None
-    while True:
+    while not _settled(edges):
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         large = both.join(lowest, "u").filter(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
@@ -29,9 +28,13 @@ def components(edges: DataFrame) -> DataFrame:
                  .unionByName(lowest.select("u", F.col("m").alias("v"))))
         before, edges = edges, scratch.store(small.filter(F.col("u") != F.col("v")).distinct())
         scratch.drop(before, large)
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
         edges.select("v").distinct().select(F.col("v").alias("node"), F.col("v").alias("component")))
+
+
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node hangs on one other node, which hangs on none."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        edges.select(F.col("v").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    ups = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return ups.filter((F.col("up") > 1) | ((F.col("up") > 0) & (F.col("down") > 0))).isEmpty()

@@ -14,8 +14,11 @@ full sets.
 Documents with equal sets are represented by one of them. Buckets can hold a large part
 of all documents, so members are first compared with one leader per bucket, in
 ``LEADER_ROUNDS`` rounds with other leaders. That joins almost all groups. What remains
-are pairs in one bucket but in different groups: members outside a bucket's largest group
-are compared with all of it that their estimate allows. No other pair can add a link.
+are pairs in one bucket but in different groups. In a bucket of up to ``FEW`` members the
+estimate settles them. In a larger one, such as pages made from one template, a prefix
+filter comes first: shingles that the bucket's leader lacks are put in front, and two sets
+can only be similar if they share one among their first. That loses no link, and pages that
+share less than the threshold never meet. Full sets are read for the remaining pairs only.
 
 A null or empty text, or one of white space only, has an empty set and is linked with
 nothing. Repeated rows, and different texts under one id, count as one document for
@@ -35,12 +38,13 @@ from pyspark.sql import functions as F
 from hourglass.llm.graph import components
 from hourglass.llm.textscan import mix_bits, sequence_hashes, text_bytes, word_hashes
 from hourglass.runtime import ship_package
-from hourglass.sources.sinks import materialize
+from hourglass.sources.sinks import Scratch, materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY = 75  # per cent
 BANDS, BAND_ROWS = 40, 5
 LEADER_ROUNDS = 2
+FEW = 64
 # Four standard deviations of the estimate at the threshold.
 MARGIN = 0.147
 SLICE_SHINGLES = 1 << 15
@@ -153,10 +157,16 @@ def similar(a: str, b: str) -> Column:
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``pairs`` (a, b) whose full sets are similar enough."""
-    one, other = (sets.select(F.col("node").alias(c), F.col("shingles").alias(f"{c}_set")) for c in "ab")
-    both = pairs.join(one, "a").join(other, "b")
-    return both.filter(similar("a_set", "b_set")).select("a", "b").distinct()
+    """The groups (a, b) joined by those ``pairs`` (x, y, x_group, y_group) whose full sets are similar enough."""
+    one, other = (sets.select(F.col("node").alias(c), F.col("shingles").alias(f"{c}_set")) for c in "xy")
+    both = pairs.join(one, "x").join(other, "y")
+    return both.filter(similar("x_set", "y_set")).select(F.col("x_group").alias("a"), F.col("y_group").alias("b")).distinct()
+
+
+def promising(pairs: DataFrame, signs: DataFrame) -> DataFrame:
+    """The ``pairs`` (x, y, ...) that their signatures don't rule out."""
+    return (pairs.join(signs.alias("s"), F.col("x") == F.col("s.node")).join(signs.alias("t"), F.col("y") == F.col("t.node"))
+            .filter(likely("s", "t")).select(*pairs.columns))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -182,48 +192,89 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def group_links(nodes: DataFrame, rows: DataFrame) -> DataFrame:
-    """``node, component`` of every node that has a link; the component is its smallest node."""
+    """``node, component`` of every node that shares a bucket; the component is the smallest node that links reach."""
+    scratch = Scratch()
     entries = nodes.select("node", F.explode("bands").alias("key"))
     shared = entries.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("key")
-    members = materialize(entries.join(shared, "key"))
+    members = scratch.store(entries.join(shared, "key"))
     signs = nodes.drop("bands")
-    wanted = members.select(F.col("node").alias("doc_id")).distinct()
-    sets = materialize(rows.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "node long, shingles array<long>"))
-
-    links = found = None
+    groups = scratch.store(members.select("node").distinct().withColumn("component", F.col("node")))
+    sets = scratch.store(rows.join(groups.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+                         .mapInArrow(_sets, "node long, shingles array<long>"))
     for round_number in range(LEADER_ROUNDS):
-        grouped = with_components(members, found)
-        leader = F.min_by(F.struct("node", "component"), F.xxhash64("key", "node", F.lit(round_number)))
-        leaders = grouped.groupBy("key").agg(leader.alias("leader"))
-        pairs = (grouped.join(leaders, "key").filter(F.col("component") != F.col("leader.component"))
-                 .select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct())
-        pairs = (pairs.join(signs.alias("x"), F.col("a") == F.col("x.node")).join(signs.alias("y"), F.col("b") == F.col("y.node"))
-                 .filter(likely("x", "y")).select("a", "b"))
-        new = confirmed(pairs, sets)
-        links = materialize(new if links is None else links.unionByName(new))
-        found = components(links)
-
-    grouped = with_components(members, found)
-    sizes = grouped.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
-    mixed = (sizes.groupBy("key").agg(F.max(F.struct("n", "component")).alias("top"), F.count(F.lit(1)).alias("groups"))
-             .filter("groups > 1").select("key", F.col("top.component").alias("largest")))
-    rest = materialize(grouped.join(mixed, "key").join(signs, "node"))
-
-    # The sets ride along, so that the join itself confirms its pairs and yields links only.
-    rest = rest.join(sets, "node")
+        pairs = promising(leader_pairs(members.join(groups, "node"), round_number), signs)
+        groups = joined(groups, confirmed(pairs, sets), scratch)
+    rest = scratch.store(unsettled(members.join(groups, "node")))
+    pairs = close_pairs(rest.filter(F.col("size") <= FEW), signs).unionByName(
+        promising(prefix_pairs(rest.filter(F.col("size") > FEW), sets), signs)).distinct()
+    groups = joined(groups, confirmed(pairs, sets), scratch)
+    scratch.drop(members, sets, rest)
+    return groups
+
+
+def joined(groups: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+    """``groups`` (node, component) after ``links`` between components; replaces the stored table."""
+    merged = components(links).select(F.col("node").alias("component"), F.col("component").alias("_joined"))
+    after = scratch.store(groups.join(merged, "component", "left")
+                          .select("node", F.coalesce("_joined", "component").alias("component")))
+    scratch.drop(groups)
+    return after
+
+
+def leader_pairs(grouped: DataFrame, round_number: int) -> DataFrame:
+    """Each bucket member (key, node, component) with the bucket's leader of this round, if in another group."""
+    leader = F.min_by(F.struct("node", "component"), F.xxhash64("key", "node", F.lit(round_number)))
+    leaders = grouped.groupBy("key").agg(leader.alias("leader"))
+    return (grouped.join(leaders, "key").filter(F.col("component") != F.col("leader.component"))
+            .select(F.col("node").alias("x"), F.col("leader.node").alias("y"), F.col("component").alias("x_group"),
+                    F.col("leader.component").alias("y_group")).distinct())
+
+
+def unsettled(grouped: DataFrame) -> DataFrame:
+    """Members of buckets that hold several groups, with the bucket's size, largest group and a leader from it."""
+    parts = grouped.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("leader"))
+    mixed = (parts.groupBy("key").agg(F.max(F.struct("n", "component", "leader")).alias("top"), F.sum("n").alias("size"),
+                                      F.count(F.lit(1)).alias("groups"))
+             .filter("groups > 1").select("key", "size", F.col("top.component").alias("largest"), "top.leader"))
+    return grouped.join(mixed, "key")
+
+
+def across(rest: DataFrame, key: str, condition: Column) -> DataFrame:
+    """Pairs of members with equal ``key`` in different groups that fulfil ``condition`` on aliases ``x`` and ``y``.
+
+    One of two groups is not the bucket's largest, so only members outside that one look for partners.
+    """
     outside = rest.filter(F.col("component") != F.col("largest")).alias("x")
     # Of two members outside the largest group, the pair is taken once.
     once = (F.col("y.component") == F.col("y.largest")) | (F.col("x.node") < F.col("y.node"))
-    new = (outside.join(rest.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component"))
-                        & once & likely("x", "y") & similar("x.shingles", "y.shingles"))
-           .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
-    return components(materialize(links.unionByName(new)))
+    both = outside.join(rest.alias("y"), (F.col(f"x.{key}") == F.col(f"y.{key}"))
+                        & (F.col("x.component") != F.col("y.component")) & once & condition)
+    return both.select(F.col("x.node").alias("x"), F.col("y.node").alias("y"), F.col("x.component").alias("x_group"),
+                       F.col("y.component").alias("y_group"))
 
 
-def with_components(members: DataFrame, found: DataFrame | None) -> DataFrame:
-    if found is None:
-        return members.withColumn("component", F.col("node"))
-    return members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+def close_pairs(rest: DataFrame, signs: DataFrame) -> DataFrame:
+    """Pairs across groups in one bucket that their signatures don't rule out."""
+    return across(rest.join(signs, "node"), "key", likely("x", "y"))
+
+
+def prefix_pairs(rest: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs across groups in one bucket that share a shingle among the first of both sets.
+
+    Each bucket orders shingles by whether its leader has them, then by hash. With a
+    similarity of s or more, the first common shingle comes after at most (1 - s) of the
+    larger set and at most (1 - s) / (1 + s) of the smaller one.
+    """
+    leaders = sets.select(F.col("node").alias("leader"), F.col("shingles").alias("_known"))
+    n = F.size("shingles")
+    ordered = F.concat(F.array_except("shingles", "_known"), F.array_intersect("shingles", "_known"))
+    first = F.slice(ordered, F.lit(1), F.floor(n * (100 - SIMILARITY) / 100).cast("int") + 1)
+    tokens = (rest.join(sets, "node").join(leaders, "leader")
+              .select("key", "node", "component", "largest", n.alias("n"), F.posexplode(first).alias("place", "shingle"))
+              .select("node", "component", "largest", "n", F.xxhash64("key", "shingle").alias("token"),
+                      (F.col("place") <= F.floor(F.col("n") * (100 - SIMILARITY) / (100 + SIMILARITY))).alias("early")))
+    smaller = F.struct("x.n", "x.node") < F.struct("y.n", "y.node")
+    return across(tokens, "token", F.when(smaller, F.col("x.early")).otherwise(F.col("y.early"))).distinct()
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:

@@ -1,12 +1,17 @@
 """Near-duplicate groups and repeated passages against brute force."""
 
 import hashlib
+import random
 import re
 from collections import Counter
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from hourglass.llm import neardup, repeats
+from hourglass.llm.graph import components
+from tests.llm.conftest import prose
 
 
 def shingles(text):
@@ -37,6 +42,38 @@ def test_one_document_of_each_group_stays(docs, made_up_docs):
     assert {r.doc_id for r in kept.collect()} == {i for i, _, _, stays in exact_groups(made_up_docs) if stays}
 
 
+def template_pages(n):
+    """``n`` pages that share most words but too few to be linked, and an edited copy of every tenth."""
+    rng = random.Random(n)
+    template = prose(rng, 240)
+    pages = [f"{template} {prose(rng, 60)}" for _ in range(n)]
+    return list(enumerate(pages + [page + " edited" for page in pages[::10]]))
+
+
+def test_pages_of_one_template_are_told_apart(spark):
+    rows = template_pages(200)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {tuple(r) for r in neardup.near_duplicates(docs).collect()} == exact_groups(rows)
+
+
+@pytest.mark.parametrize("n", [100, 200])
+def test_pairs_in_a_large_bucket_grow_with_its_links(spark, n):
+    docs = spark.createDataFrame(template_pages(n), "doc_id long, text string")
+    sets = docs.mapInArrow(neardup._sets, "node long, shingles array<long>").cache()
+    bucket = sets.select(F.lit(1).alias("key"), "node", F.col("node").alias("component"), F.lit(0).alias("largest"),
+                         F.lit(0).alias("leader"))
+    pairs = {tuple(sorted(r)) for r in neardup.prefix_pairs(bucket, sets).select("x", "y").collect()}
+    links = {(10 * i, n + i) for i in range(n // 10)}
+    # The leader's own shingles come last in each set, so it may meet more pages than its copies.
+    assert links <= pairs and len(pairs) <= len(links) + 2 * n
+
+
+def test_components_of_chains_stars_and_loops(spark):
+    edges = [(i + 1, i) for i in range(10, 60)] + [(100, i) for i in range(101, 130)] + [(7, 7), (5, 3), (3, 5)]
+    found = {tuple(r) for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
+    assert found == {(i, 10) for i in range(10, 61)} | {(i, 100) for i in range(100, 130)} | {(3, 3), (5, 3)}
+
+
 def test_two_stage_sort_orders_all_suffixes():
     for n in (1, 2, 700):
         text = np.random.default_rng(n).integers(97, 100, n).astype(np.uint8)

@@ -14,11 +14,11 @@ full sets.
 Documents with equal sets are represented by one of them. Buckets can hold a large part
 of all documents, so members are first compared with one leader per bucket, in
 ``LEADER_ROUNDS`` rounds with other leaders. That joins almost all groups. What remains
-are pairs in one bucket but in different groups. In a bucket of up to ``FEW`` members the
-estimate settles them. In a larger one, such as pages made from one template, a prefix
-filter comes first: shingles that the bucket's leader lacks are put in front, and two sets
-can only be similar if they share one among their first. That loses no link, and pages that
-share less than the threshold never meet. Full sets are read for the remaining pairs only.
+are pairs in one bucket but in different groups. In a bucket of more than ``FEW`` members,
+such as pages made from one template, a prefix filter comes first: shingles common in the
+bucket are put last, and two sets can only be similar if they share one among their first.
+Members that share none of those with another group have no link to find and drop out. The
+others are compared by their estimates and full sets, which loses no link.
 
 A null or empty text, or one of white space only, has an empty set and is linked with
 nothing. Repeated rows, and different texts under one id, count as one document for
@@ -45,6 +45,8 @@ SIMILARITY = 75  # per cent
 BANDS, BAND_ROWS = 40, 5
 LEADER_ROUNDS = 2
 FEW = 64
+# Members of a large bucket, each from another group, whose majority tells its common shingles.
+REFERENCES = 5
 # Four standard deviations of the estimate at the threshold.
 MARGIN = 0.147
 SLICE_SHINGLES = 1 << 15
@@ -205,9 +207,13 @@ def group_links(nodes: DataFrame, rows: DataFrame) -> DataFrame:
         pairs = promising(leader_pairs(members.join(groups, "node"), round_number), signs)
         groups = joined(groups, confirmed(pairs, sets), scratch)
     rest = scratch.store(unsettled(members.join(groups, "node")))
-    pairs = close_pairs(rest.filter(F.col("size") <= FEW), signs).unionByName(
-        promising(prefix_pairs(rest.filter(F.col("size") > FEW), sets), signs)).distinct()
-    groups = joined(groups, confirmed(pairs, sets), scratch)
+    few, many = rest.filter(F.col("size") <= FEW), rest.filter(F.col("size") > FEW)
+    many = many.join(comparable(many, sets), ["key", "node"], "left_semi").join(signs, "node").join(sets, "node")
+    # In large buckets the sets ride along, so that the join itself confirms its pairs and yields links only.
+    links = across(many, likely("x", "y") & similar("x.shingles", "y.shingles")).select(
+        F.col("x_group").alias("a"), F.col("y_group").alias("b"))
+    pairs = across(few.join(signs, "node"), likely("x", "y")).distinct()
+    groups = joined(groups, confirmed(pairs, sets).unionByName(links), scratch)
     scratch.drop(members, sets, rest)
     return groups
 
@@ -231,50 +237,54 @@ def leader_pairs(grouped: DataFrame, round_number: int) -> DataFrame:
 
 
 def unsettled(grouped: DataFrame) -> DataFrame:
-    """Members of buckets that hold several groups, with the bucket's size, largest group and a leader from it."""
-    parts = grouped.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("leader"))
-    mixed = (parts.groupBy("key").agg(F.max(F.struct("n", "component", "leader")).alias("top"), F.sum("n").alias("size"),
+    """Members of buckets that hold several groups, with the bucket's size and largest group."""
+    parts = grouped.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
+    mixed = (parts.groupBy("key").agg(F.max(F.struct("n", "component")).alias("top"), F.sum("n").alias("size"),
                                       F.count(F.lit(1)).alias("groups"))
-             .filter("groups > 1").select("key", "size", F.col("top.component").alias("largest"), "top.leader"))
+             .filter("groups > 1").select("key", "size", F.col("top.component").alias("largest")))
     return grouped.join(mixed, "key")
 
 
-def across(rest: DataFrame, key: str, condition: Column) -> DataFrame:
-    """Pairs of members with equal ``key`` in different groups that fulfil ``condition`` on aliases ``x`` and ``y``.
+def across(rest: DataFrame, condition: Column) -> DataFrame:
+    """Pairs in one bucket but in different groups that fulfil ``condition`` on aliases ``x`` and ``y``.
 
     One of two groups is not the bucket's largest, so only members outside that one look for partners.
     """
     outside = rest.filter(F.col("component") != F.col("largest")).alias("x")
     # Of two members outside the largest group, the pair is taken once.
     once = (F.col("y.component") == F.col("y.largest")) | (F.col("x.node") < F.col("y.node"))
-    both = outside.join(rest.alias("y"), (F.col(f"x.{key}") == F.col(f"y.{key}"))
+    both = outside.join(rest.alias("y"), (F.col("x.key") == F.col("y.key"))
                         & (F.col("x.component") != F.col("y.component")) & once & condition)
     return both.select(F.col("x.node").alias("x"), F.col("y.node").alias("y"), F.col("x.component").alias("x_group"),
                        F.col("y.component").alias("y_group"))
 
 
-def close_pairs(rest: DataFrame, signs: DataFrame) -> DataFrame:
-    """Pairs across groups in one bucket that their signatures don't rule out."""
-    return across(rest.join(signs, "node"), "key", likely("x", "y"))
+def common_shingles(rest: DataFrame, sets: DataFrame) -> DataFrame:
+    """``key, common``: the shingles that most of a bucket's reference members hold."""
+    order = Window.partitionBy("key").orderBy(F.xxhash64("key", "component"), "component")
+    chosen = (rest.groupBy("key", "component").agg(F.min("node").alias("node"))
+              .withColumn("place", F.row_number().over(order)).filter(F.col("place") <= REFERENCES))
+    held = chosen.join(sets, "node").select("key", F.explode("shingles").alias("shingle")).groupBy("key", "shingle").count()
+    return held.filter(F.col("count") * 2 > REFERENCES).groupBy("key").agg(F.collect_list("shingle").alias("common"))
 
 
-def prefix_pairs(rest: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs across groups in one bucket that share a shingle among the first of both sets.
+def comparable(rest: DataFrame, sets: DataFrame) -> DataFrame:
+    """``key, node`` of bucket members that share one of their first shingles with another group.
 
-    Each bucket orders shingles by whether its leader has them, then by hash. With a
-    similarity of s or more, the first common shingle comes after at most (1 - s) of the
+    Shingles are ordered by whether they are common in the bucket, then by hash. With a
+    similarity of s or more, the first shared one comes after at most (1 - s) of the
     larger set and at most (1 - s) / (1 + s) of the smaller one.
     """
-    leaders = sets.select(F.col("node").alias("leader"), F.col("shingles").alias("_known"))
-    n = F.size("shingles")
-    ordered = F.concat(F.array_except("shingles", "_known"), F.array_intersect("shingles", "_known"))
+    n, common = F.size("shingles"), F.coalesce("common", F.array().cast("array<bigint>"))
+    ordered = F.concat(F.array_except("shingles", common), F.array_intersect("shingles", common))
     first = F.slice(ordered, F.lit(1), F.floor(n * (100 - SIMILARITY) / 100).cast("int") + 1)
-    tokens = (rest.join(sets, "node").join(leaders, "leader")
-              .select("key", "node", "component", "largest", n.alias("n"), F.posexplode(first).alias("place", "shingle"))
-              .select("node", "component", "largest", "n", F.xxhash64("key", "shingle").alias("token"),
+    firsts = (rest.join(common_shingles(rest, sets), "key", "left").join(sets, "node")
+              .select("key", "node", "component", n.alias("n"), F.posexplode(first).alias("place", "shingle"))
+              .select("key", "node", "component", F.xxhash64("key", "shingle").alias("token"),
                       (F.col("place") <= F.floor(F.col("n") * (100 - SIMILARITY) / (100 + SIMILARITY))).alias("early")))
-    smaller = F.struct("x.n", "x.node") < F.struct("y.n", "y.node")
-    return across(tokens, "token", F.when(smaller, F.col("x.early")).otherwise(F.col("y.early"))).distinct()
+    shared = (firsts.groupBy("token").agg(F.min("component").alias("a"), F.max("component").alias("b"), F.max("early").alias("early"))
+              .filter(F.col("early") & (F.col("a") < F.col("b"))).select("token"))
+    return firsts.join(shared, "token", "left_semi").select("key", "node").distinct()
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from hourglass.llm import neardup, repeats
 from hourglass.llm.graph import components
-from tests.llm.conftest import prose
 
 
 def shingles(text):
@@ -42,6 +41,10 @@ def test_one_document_of_each_group_stays(docs, made_up_docs):
     assert {r.doc_id for r in kept.collect()} == {i for i, _, _, stays in exact_groups(made_up_docs) if stays}
 
 
+def prose(rng, n):
+    return " ".join(f"{rng.randrange(10**6):x}" for _ in range(n))
+
+
 def template_pages(n):
     """``n`` pages that share most words but too few to be linked, and an edited copy of every tenth."""
     rng = random.Random(n)
@@ -57,15 +60,12 @@ def test_pages_of_one_template_are_told_apart(spark):
 
 
 @pytest.mark.parametrize("n", [100, 200])
-def test_pairs_in_a_large_bucket_grow_with_its_links(spark, n):
+def test_only_pages_with_copies_are_compared_in_a_large_bucket(spark, n):
     docs = spark.createDataFrame(template_pages(n), "doc_id long, text string")
-    sets = docs.mapInArrow(neardup._sets, "node long, shingles array<long>").cache()
-    bucket = sets.select(F.lit(1).alias("key"), "node", F.col("node").alias("component"), F.lit(0).alias("largest"),
-                         F.lit(0).alias("leader"))
-    pairs = {tuple(sorted(r)) for r in neardup.prefix_pairs(bucket, sets).select("x", "y").collect()}
-    links = {(10 * i, n + i) for i in range(n // 10)}
-    # The leader's own shingles come last in each set, so it may meet more pages than its copies.
-    assert links <= pairs and len(pairs) <= len(links) + 2 * n
+    sets = docs.mapInArrow(neardup._sets, "node long, shingles array<long>")
+    bucket = sets.select(F.lit(1).alias("key"), "node", F.col("node").alias("component"))
+    found = {r.node for r in neardup.comparable(bucket, sets).collect()}
+    assert found == {i for copy in range(n // 10) for i in (10 * copy, n + copy)}
 
 
 def test_components_of_chains_stars_and_loops(spark):

@@ -72,3 +72,25 @@ def test_vector_search_equals_all_inner_products(spark):
         expected += [(q, rank, int(i), int(scores[i])) for rank, i in enumerate(best, 1)]
     assert got == expected
     assert topk.top_k(table.limit(0), F.col("vec_id") % 50 == 0).count() == 0
+
+
+def test_vector_search_over_many_blocks_keeps_ties_and_copies(spark, monkeypatch):
+    monkeypatch.setattr(topk, "BLOCK", 16)
+    rng = np.random.default_rng(3)
+    whole = rng.integers(-3, 4, (120, 4))
+    whole[40:80] = whole[0]
+    table = spark.createDataFrame([(i, [x / 256 for x in v.tolist()]) for i, v in enumerate(whole)],
+                                  "vec_id long, embedding array<double>")
+    got = [tuple(r) for r in topk.top_k(table, F.col("vec_id") % 2 == 0, 5).orderBy("query_id", "rank").collect()]
+    scores = whole @ whole.T
+    assert got == [(q, rank, i, int(scores[q, i])) for q in range(0, 120, 2) for rank, i in enumerate(
+        [int(i) for i in np.lexsort((np.arange(120), -scores[q])) if i != q][:5], 1)]
+
+
+def test_vector_search_reads_lists_until_no_unseen_vector_can_win():
+    rng = np.random.default_rng(4)
+    vectors, queries = rng.integers(-99, 99, (2000, 2)).astype(float), rng.integers(-99, 99, (50, 2)).astype(float)
+    best, scores = topk.threshold_top_k(queries, topk.SortedLists(vectors), 5, np.full(50, -1))
+    products = queries @ vectors.T
+    expected = np.array([np.lexsort((np.arange(2000), -line))[:5] for line in products])
+    assert (best == expected).all() and (scores == np.take_along_axis(products, expected, axis=1)).all()

@@ -295,3 +295,23 @@ def test_request_ids_may_be_any_64_bit_integer(spark):
                                  "seq long, ts timestamp, route string, actor_id long, body string")
     got = {r.seq: (r.path_id, r.reason) for r in ingest.decode_requests(rows).collect()}
     assert got == {0: (2**63 - 1, None), 1: (None, "wrong_type"), 2: (7, None), 3: (None, "wrong_type")}
+
+
+def _feed(spark, users, admins):
+    moment = dt.datetime(2024, 1, 3)
+    events = spark.createDataFrame(
+        [("session_started", i, i % users, 1, moment, None, None, moment) for i in range(40)],
+        "type string, session_id long, user_id long, project_id long, start_at timestamp, stopped_by long, "
+        "end_at timestamp, event_time timestamp")
+    subs = [(i, i % users, "Admin") for i in range(admins)] + [(100 + u, u, "user") for u in range(users)]
+    return events, spark.createDataFrame(subs, schemas.SUBSCRIBERS)
+
+
+def test_deliveries_spread_over_tasks_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(sessions, "DELIVERIES_PER_TASK", 4)
+    events, subs = _feed(spark, 4, 10)
+    delivered = sessions.deliveries(events, subs)
+    assert delivered.rdd.getNumPartitions() >= 100
+    got = sorted((r.subscriber_id, r.session_id) for r in delivered.collect())
+    # Nobody but admins receives the events of user 0.
+    assert got == sorted([(s, e) for s in range(10) for e in range(40)] + [(100 + e % 4, e) for e in range(40) if e % 4])

@@ -315,3 +315,14 @@ def test_deliveries_spread_over_tasks_by_their_number(spark, monkeypatch):
     got = sorted((r.subscriber_id, r.session_id) for r in delivered.collect())
     # Nobody but admins receives the events of user 0.
     assert got == sorted([(s, e) for s in range(10) for e in range(40)] + [(100 + e % 4, e) for e in range(40) if e % 4])
+
+
+def test_fanout_is_counted_without_making_deliveries(spark, base, monkeypatch):
+    events, subs = _feed(spark, 4, 10)
+    monkeypatch.setattr(sessions, "replay_commands", lambda t: None)
+    monkeypatch.setattr(sessions, "events_from", lambda outcomes, commands: events)
+    monkeypatch.setattr(sessions, "deliveries", None)
+    commands = spark.createDataFrame([], schemas.SESSION_COMMANDS)
+    counts = sessions.event_fanout_counts(spark, base.with_frames(subscribers=subs, session_commands=commands)).collect()
+    assert {r.subscriber_id: r.deliveries for r in counts} == {
+        **{i: 40 for i in range(10)}, 100: 0, 101: 10, 102: 10, 103: 10}

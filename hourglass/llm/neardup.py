@@ -14,11 +14,12 @@ full sets.
 Documents with equal sets are represented by one of them. Buckets can hold a large part
 of all documents, so members are first compared with one leader per bucket, in
 ``LEADER_ROUNDS`` rounds with other leaders. That joins almost all groups. What remains
-are pairs in one bucket but in different groups. In a bucket of more than ``FEW`` members,
-such as pages made from one template, a prefix filter comes first: shingles common in the
-bucket are put last, and two sets can only be similar if they share one among their first.
-Members that share none of those with another group have no link to find and drop out. The
-others are compared by their estimates and full sets, which loses no link.
+are pairs in one bucket but in different groups. Similar texts meet in many buckets, so
+buckets with the same largest group are put together, and their members are looked at once.
+A prefix filter comes first: shingles common among them, as in pages made from one template,
+are put last, and two sets can only be similar if they share one among their first. Members
+that share none of those with another group have no link to find and drop out. The others
+are compared by their estimates and full sets, which loses no link.
 
 A null or empty text, or one of white space only, has an empty set and is linked with
 nothing. Repeated rows, and different texts under one id, count as one document for
@@ -44,9 +45,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 75  # per cent
 BANDS, BAND_ROWS = 40, 5
 LEADER_ROUNDS = 2
-FEW = 64
-# Members of a large bucket, each from another group, whose majority tells its common shingles.
+# Members of joined buckets, each from another group, whose majority tells their common shingles.
 REFERENCES = 5
+# Members of joined buckets that one task compares with those outside the largest group.
+PART_MEMBERS = 500
 # Four standard deviations of the estimate at the threshold.
 MARGIN = 0.147
 SLICE_SHINGLES = 1 << 15
@@ -197,8 +199,9 @@ def group_links(nodes: DataFrame, rows: DataFrame) -> DataFrame:
     """``node, component`` of every node that shares a bucket; the component is the smallest node that links reach."""
     scratch = Scratch()
     entries = nodes.select("node", F.explode("bands").alias("key"))
-    shared = entries.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("key")
-    members = scratch.store(entries.join(shared, "key"))
+    # The documents of one bucket.
+    bucket = Window.partitionBy("key")
+    members = scratch.store(entries.withColumn("n", F.count(F.lit(1)).over(bucket)).filter("n > 1").drop("n"))
     signs = nodes.drop("bands")
     groups = scratch.store(members.select("node").distinct().withColumn("component", F.col("node")))
     sets = scratch.store(rows.join(groups.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
@@ -207,14 +210,9 @@ def group_links(nodes: DataFrame, rows: DataFrame) -> DataFrame:
         pairs = promising(leader_pairs(members.join(groups, "node"), round_number), signs)
         groups = joined(groups, confirmed(pairs, sets), scratch)
     rest = scratch.store(unsettled(members.join(groups, "node")))
-    few, many = rest.filter(F.col("size") <= FEW), rest.filter(F.col("size") > FEW)
-    many = many.join(comparable(many, sets), ["key", "node"], "left_semi").join(signs, "node").join(sets, "node")
-    # In large buckets the sets ride along, so that the join itself confirms its pairs and yields links only.
-    links = across(many, likely("x", "y") & similar("x.shingles", "y.shingles")).select(
-        F.col("x_group").alias("a"), F.col("y_group").alias("b"))
-    pairs = across(few.join(signs, "node"), likely("x", "y")).distinct()
-    groups = joined(groups, confirmed(pairs, sets).unionByName(links), scratch)
-    scratch.drop(members, sets, rest)
+    left = scratch.store(rest.join(comparable(rest, sets), ["key", "node"], "left_semi"))
+    groups = joined(groups, links_across(left, signs.join(sets, "node")), scratch)
+    scratch.drop(members, sets, rest, left)
     return groups
 
 
@@ -237,30 +235,34 @@ def leader_pairs(grouped: DataFrame, round_number: int) -> DataFrame:
 
 
 def unsettled(grouped: DataFrame) -> DataFrame:
-    """Members of buckets that hold several groups, with the bucket's size and largest group."""
+    """``key, node, component`` of the members of buckets that hold several groups; the key is the largest of these."""
     parts = grouped.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
-    mixed = (parts.groupBy("key").agg(F.max(F.struct("n", "component")).alias("top"), F.sum("n").alias("size"),
-                                      F.count(F.lit(1)).alias("groups"))
-             .filter("groups > 1").select("key", "size", F.col("top.component").alias("largest")))
-    return grouped.join(mixed, "key")
+    mixed = (parts.groupBy("key").agg(F.max(F.struct("n", "component")).alias("top"), F.count(F.lit(1)).alias("groups"))
+             .filter("groups > 1").select("key", F.col("top.component").alias("largest")))
+    return grouped.join(mixed, "key").select(F.col("largest").alias("key"), "node", "component").distinct()
 
 
-def across(rest: DataFrame, condition: Column) -> DataFrame:
-    """Pairs in one bucket but in different groups that fulfil ``condition`` on aliases ``x`` and ``y``.
+def links_across(rest: DataFrame, texts: DataFrame) -> DataFrame:
+    """The groups (a, b) joined by similar members of ``rest`` (key, node, component) under one key.
 
-    One of two groups is not the bucket's largest, so only members outside that one look for partners.
+    One of two groups is not the largest, which is the key, so only members outside that one
+    look for partners. These are dealt into parts, each of which meets all who look. ``texts``
+    has the signatures and full sets, so that the join itself confirms its pairs.
     """
-    outside = rest.filter(F.col("component") != F.col("largest")).alias("x")
+    parts = rest.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / PART_MEMBERS).cast("int").alias("parts"))
+    full = rest.join(parts, "key").join(texts, "node")
+    outside = full.filter(F.col("component") != F.col("key")).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    partners = full.withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
     # Of two members outside the largest group, the pair is taken once.
-    once = (F.col("y.component") == F.col("y.largest")) | (F.col("x.node") < F.col("y.node"))
-    both = outside.join(rest.alias("y"), (F.col("x.key") == F.col("y.key"))
-                        & (F.col("x.component") != F.col("y.component")) & once & condition)
-    return both.select(F.col("x.node").alias("x"), F.col("y.node").alias("y"), F.col("x.component").alias("x_group"),
-                       F.col("y.component").alias("y_group"))
+    once = (F.col("y.component") == F.col("y.key")) | (F.col("x.node") < F.col("y.node"))
+    both = outside.alias("x").join(partners.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.part") == F.col("y.part"))
+                                   & (F.col("x.component") != F.col("y.component")) & once
+                                   & likely("x", "y") & similar("x.shingles", "y.shingles"))
+    return both.select(F.col("x.component").alias("a"), F.col("y.component").alias("b")).distinct()
 
 
 def common_shingles(rest: DataFrame, sets: DataFrame) -> DataFrame:
-    """``key, common``: the shingles that most of a bucket's reference members hold."""
+    """``key, common``: the shingles that most reference members under a key hold."""
     order = Window.partitionBy("key").orderBy(F.xxhash64("key", "component"), "component")
     chosen = (rest.groupBy("key", "component").agg(F.min("node").alias("node"))
               .withColumn("place", F.row_number().over(order)).filter(F.col("place") <= REFERENCES))
@@ -269,9 +271,9 @@ def common_shingles(rest: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def comparable(rest: DataFrame, sets: DataFrame) -> DataFrame:
-    """``key, node`` of bucket members that share one of their first shingles with another group.
+    """``key, node`` of members that share one of their first shingles with another group under their key.
 
-    Shingles are ordered by whether they are common in the bucket, then by hash. With a
+    Shingles are ordered by whether they are common under the key, then by hash. With a
     similarity of s or more, the first shared one comes after at most (1 - s) of the
     larger set and at most (1 - s) / (1 + s) of the smaller one.
     """

@@ -68,6 +68,20 @@ def test_only_pages_with_copies_are_compared_in_a_large_bucket(spark, n):
     assert found == {i for copy in range(n // 10) for i in (10 * copy, n + copy)}
 
 
+def test_texts_that_meet_in_many_buckets_are_looked_at_once(spark):
+    members = [(key, node, min(node, 3)) for key in range(20) for node in range(9)]
+    grouped = spark.createDataFrame(members, "key long, node long, component long")
+    assert sorted(map(tuple, neardup.unsettled(grouped).collect())) == [(3, node, min(node, 3)) for node in range(9)]
+
+
+def test_members_dealt_into_parts_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "PART_MEMBERS", 7)
+    monkeypatch.setattr(neardup, "LEADER_ROUNDS", 0)
+    rows = template_pages(100)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {tuple(r) for r in neardup.near_duplicates(docs).collect()} == exact_groups(rows)
+
+
 def test_components_of_chains_stars_and_loops(spark):
     edges = [(i + 1, i) for i in range(10, 60)] + [(100, i) for i in range(101, 130)] + [(7, 7), (5, 3), (3, 5)]
     found = {tuple(r) for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}

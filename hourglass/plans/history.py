@@ -82,17 +82,18 @@ def restated_weeks(spark: SparkSession, source) -> DataFrame:
         F.max(F.when(F.col("late"), F.col("created_at"))).alias("last_entry_at")).filter("late_sessions > 0"))
 
 
-def user_timesheet_export(spark: SparkSession, source, out_dir: str | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """A nested timesheet for each user and week, with days, their projects and notes, written as JSON lines.
+def timesheets(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """A nested timesheet for each user and week, with days, their projects and notes.
 
     Built from the bottom: notes and totals of a project's day, then days, then weeks, so each
-    step only gathers what one person did in that time. Sessions without a known project count
-    for the day and the week only.
+    step only gathers what one person did in that time. Sessions are brought together by user
+    first, so that notes are shuffled once and not again at each level. Sessions without a known
+    project count for the day and the week only.
     """
-    t = as_tables(spark, source)
     names = t.projects.select(F.col("id").alias("project_id"), F.col("name").alias("project_name"), F.lit(True).alias("known"))
     noted = F.when(C.strip_ws("note") != "", F.struct("start_at", "id", "note"))
-    s = (t.work_sessions.withColumn("micros", C.duration_micros("start_at", "end_at", as_of)).withColumn("day", C.utc_day("start_at"))
+    s = (t.work_sessions.repartition("user_id")
+         .withColumn("micros", C.duration_micros("start_at", "end_at", as_of)).withColumn("day", C.utc_day("start_at"))
          .join(t.users.select(F.col("id").alias("user_id")), "user_id", "left_semi"))
     projects = (s.groupBy("user_id", "day", "project_id").agg(
         F.count(F.lit(1)).alias("n"), C.sum_micros("micros").alias("micros"), F.array_sort(F.collect_list(noted)).alias("noted"))
@@ -107,7 +108,12 @@ def user_timesheet_export(spark: SparkSession, source, out_dir: str | None = Non
     weeks = days.groupBy("user_id", C.week_start("day").alias("week_start")).agg(
         F.array_sort(F.collect_list(entry("day", last=["projects"]))).alias("days"), F.sum("n").alias("n"), F.sum("micros").alias("micros"))
     people = t.users.select(F.col("id").alias("user_id"), F.col("name").alias("user_name"), F.col("email").alias("user_email"))
-    sheets = weeks.join(people, "user_id").select(entry("user_id", "user_name", "user_email", "week_start", last=["days"]).alias("s")).select("s.*")
+    return weeks.join(people, "user_id").select(entry("user_id", "user_name", "user_email", "week_start", last=["days"]).alias("s")).select("s.*")
+
+
+def user_timesheet_export(spark: SparkSession, source, out_dir: str | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The ``timesheets`` written as JSON lines, read back."""
+    sheets = timesheets(as_tables(spark, source), as_of)
     path = os.path.join(output_dir(spark, out_dir, "user_timesheet_export"), "timesheets")
     write_json_lines(sheets, path)
     return spark.read.schema(sheets.schema).json(path)

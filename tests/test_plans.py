@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from hourglass.operators.scan import stored_in_order
-from hourglass.plans import activity, listings, reports
+from hourglass.plans import activity, history, listings, reports
 from hourglass.sources import as_tables
 
 
@@ -49,3 +49,9 @@ def test_a_sorted_copy_is_spread_over_partitions(spark, sf_dir):
         assert stored.select("_part").distinct().count() > 1
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_timesheets_shuffle_notes_once(spark, sf_dir):
+    plan = _plan(history.timesheets(as_tables(spark, sf_dir)))
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(shuffles) == 1 and "hashpartitioning(user_id" in shuffles[0]

@@ -1,5 +1,6 @@
 """Order-dependent jobs compared with plain-Python models that apply one request at a time."""
 
+import datetime as dt
 import os
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 
 import brute
 from hourglass.plans import accounts, maintenance, sessions, tokens
+from hourglass.sources import as_tables, schemas
 
 SOURCES = ["sf0.01", "odd"]
 
@@ -105,6 +107,16 @@ def test_single_increment_merge_equals_rebuild(spark, sf_dir, scratch_dir):
     assert sorted(whole.collect()) == sorted(merged.collect())
 
 
+def test_merging_keeps_one_copy_of_a_session_without_an_id(spark, sf_dir, scratch_dir):
+    day = dt.datetime(2024, 5, 6)
+    # Files can lack an id that the schema asks for.
+    columns = "id long, user_id long, project_id long, start_at timestamp, end_at timestamp, note string, created_at timestamp"
+    stored = spark.createDataFrame([(None, 1, 1, day, day, "", day), (4, 1, 1, day, day, "", day)], columns)
+    t = as_tables(spark, sf_dir).with_frames(work_sessions=stored, session_commands=spark.createDataFrame([], schemas.SESSION_COMMANDS))
+    merged = sessions.incremental_session_merge(spark, t, cuts=[10], out_dir=scratch_dir)
+    assert sorted(r.id or 0 for r in merged.collect()) == [0, 4]
+
+
 def test_increments_resume_after_a_stop(spark, sf_dir, scratch_dir):
     cuts = [2000, 4000, 6000]
     straight = sessions.incremental_session_merge(spark, sf_dir, cuts, os.path.join(scratch_dir, "s"))

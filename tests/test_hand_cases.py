@@ -317,6 +317,18 @@ def test_deliveries_spread_over_tasks_by_their_number(spark, monkeypatch):
     assert got == sorted([(s, e) for s in range(10) for e in range(40)] + [(100 + e % 4, e) for e in range(40) if e % 4])
 
 
+def test_an_event_lists_its_subscriptions_in_few_rows(spark, monkeypatch):
+    monkeypatch.setattr(sessions, "LISTED", 5)
+    events, subs = _feed(spark, 4, 60)
+    # The same connection twice, and one without an id.
+    subs = subs.unionByName(spark.createDataFrame([(7, 1, "admin"), (None, 1, "admin")], "subscriber_id long, user_id long, role string"))
+    rows = sessions.addressed(events, subs).collect()
+    # At most 13 lists for admins and one for the owner.
+    assert len(rows) <= 40 * 14 and max(len(r.subscriber_ids) for r in rows) < 30
+    got = sorted(((s, r.session_id) for r in rows for s in r.subscriber_ids if s is None or s < 100), key=repr)
+    assert got == sorted([(s, e) for s in [*range(60), 7, None] for e in range(40)], key=repr)
+
+
 def test_fanout_is_counted_without_making_deliveries(spark, base, monkeypatch):
     events, subs = _feed(spark, 4, 10)
     monkeypatch.setattr(sessions, "replay_commands", lambda t: None)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hourglass.sources.sinks import materialize
 from hourglass.streaming.state import UpsertLog
 
 
@@ -26,7 +27,8 @@ class KeyedView:
 
     def update(self, value: DataFrame, batch_id: int) -> None:
         before = self.current(before=batch_id)
-        value = value.select(*self.schema.fieldNames())
+        # Compared twice below, so it is computed once.
+        value = materialize(value.select(*self.schema.fieldNames()))
         changed = value.exceptAll(before).withColumn("deleted", F.lit(False))
         keyed = value.select(*[F.col(k).alias(f"_k_{k}") for k in self.keys])
         cond = [before[k].eqNullSafe(keyed[f"_k_{k}"]) for k in self.keys]

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from hourglass.functions import columns as C
 from hourglass.plans import accounts, ingest, listings, sessions
-from hourglass.sources import as_tables
+from hourglass.sources import as_tables, schemas
 from hourglass.streaming import jobs
+from hourglass.streaming.session_stream import SessionCommandStream
 from oracle import _key, rows_of
 
 LOGS = ["session_commands", "login_attempts", "api_requests"]
@@ -174,3 +175,29 @@ def test_compacted_upsert_log_reads_like_the_full_history(spark, scratch_dir):
         packed.write(rows, b)
         for before in (None, b):
             assert sorted(plain.current(before).collect()) == sorted(packed.current(before).collect())
+
+
+def test_a_view_computes_its_new_value_once(spark, scratch_dir):
+    from pyspark.sql import types as T
+    from hourglass.streaming.views import KeyedView
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
+    view, computed = KeyedView(spark, scratch_dir, ["k"], schema), spark.sparkContext.accumulator(0)
+
+    def seen(v):
+        computed.add(1)
+        return v
+    for batch, keys in enumerate([range(6), range(3, 9)]):
+        rows = spark.createDataFrame([(k, k * 10) for k in keys], schema)
+        view.update(rows.withColumn("v", F.udf(seen, "long")("v")), batch)
+        assert sorted(map(tuple, view.current().collect())) == [(k, k * 10) for k in keys]
+    assert computed.value == 12
+
+
+def test_sessions_closed_by_the_log_leave_the_others_as_they_are(spark, scratch_dir):
+    start, end = pd.Timestamp("2024-01-02"), pd.Timestamp("2024-01-03")
+    row = lambda i, closed: (i, i, 1, start, end if closed else None, "", start)
+    table = spark.createDataFrame([row(1, True), row(2, False), row(3, False)], schemas.WORK_SESSIONS)
+    stream = SessionCommandStream(as_tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")).with_frames(work_sessions=table), scratch_dir)
+    stream.settled.write(spark.createDataFrame([row(2, True), row(4, False)], schemas.WORK_SESSIONS), 0)
+    got = stream.sessions_view(1)
+    assert sorted((r.id, r.end_at is None) for r in got.collect()) == [(1, False), (2, False), (3, True), (4, True)]

@@ -94,3 +94,18 @@ def test_vector_search_reads_lists_until_no_unseen_vector_can_win():
     products = queries @ vectors.T
     expected = np.array([np.lexsort((np.arange(2000), -line))[:5] for line in products])
     assert (best == expected).all() and (scores == np.take_along_axis(products, expected, axis=1)).all()
+
+
+def test_pages_are_cut_into_lines_once(spark):
+    rows = [(i, f"http://site.example/{i}", f"<p>menu</p><p>text {i}</p>") for i in range(20)]
+    cut = spark.sparkContext.accumulator(0)
+
+    def seen(html):
+        cut.add(1)
+        return html
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    # A call that Spark may not merge with another one, so each use of the html counts.
+    pages = pages.withColumn("html", F.udf(seen, "string").asNondeterministic()("html"))
+    got = lines.drop_boilerplate(pages).collect()
+    assert sorted(r.clean_text for r in got) == sorted(f"text {i}" for i in range(20))
+    assert cut.value == 20

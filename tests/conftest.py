@@ -6,9 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-
-def data_dir(sf: str = "sf0.01") -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
+from oracle import data_dir
 
 
 @pytest.fixture(scope="session")

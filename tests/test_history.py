@@ -12,10 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
-from conftest import data_dir
 from hourglass.plans import history, integrity, maintenance, quality, tokens
 from hourglass.plans.common import DEFAULT_AS_OF
 from hourglass.sources import as_tables
+from oracle import data_dir
 
 SOURCES = ["sf0.01", "odd"]
 

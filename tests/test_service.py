@@ -7,9 +7,9 @@ import pandas as pd
 import pytest
 
 import service_model
-from conftest import data_dir
 from hourglass.plans import service
 from hourglass.sources import as_tables
+from oracle import data_dir
 
 # Fields by which rows are compared; new ids may take any value.
 COMPARED = {"users": ["name", "email", "role", "is_active", "created_at", "updated_at", "is_locked", "last_failed_login", "failed_attempts"],

@@ -194,7 +194,7 @@ def test_a_view_computes_its_new_value_once(spark, scratch_dir):
 
 
 def test_sessions_closed_by_the_log_leave_the_others_as_they_are(spark, scratch_dir):
-    start, end = pd.Timestamp("2024-01-02"), pd.Timestamp("2024-01-03")
+    start, end = (pd.Timestamp(day).to_pydatetime() for day in ("2024-01-02", "2024-01-03"))
     row = lambda i, closed: (i, i, 1, start, end if closed else None, "", start)
     table = spark.createDataFrame([row(1, True), row(2, False), row(3, False)], schemas.WORK_SESSIONS)
     stream = SessionCommandStream(as_tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")).with_frames(work_sessions=table), scratch_dir)

@@ -3,6 +3,8 @@
 Reads and writes are sorted together by key and time, and the last write is carried forward
 to the reads after it. The sorted rows are cut into ranges, so a key with most of
 the reads or writes is spread over many tasks, and no pairs are formed.
+
+Where most keys keep the value they start with, ``read_state`` puts only the others in order.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourglass.operators.scan import prefix_max
+from hourglass.sources.sinks import materialize
 
 
 def read_as_of(reads: DataFrame, writes: DataFrame) -> DataFrame:
@@ -27,3 +30,20 @@ def read_as_of(reads: DataFrame, writes: DataFrame) -> DataFrame:
     return carried.filter("_read IS NOT NULL").select(
         "key", "at", *[F.col(f"_read.{c}").alias(c) for c in rest],
         F.when(F.col("_last.key") == F.col("key"), F.col("_last.value")).alias("value"))
+
+
+def read_state(reads: DataFrame, stored: DataFrame, writes: DataFrame) -> DataFrame:
+    """``read_as_of`` for keys that start with a ``stored`` (key, value) and are seldom written later.
+
+    Reads take the stored value by a join, and that is final unless their key is written at some
+    time. So the sort holds the reads of written keys alone. The joined reads are stored.
+    """
+    keys = stored.select("key", F.col("value").alias("_start"), F.lit(False).alias("_written")).unionByName(
+        writes.select("key", F.lit(None).cast(stored.schema["value"].dataType).alias("_start"), F.lit(True).alias("_written")))
+    keys = keys.groupBy("key").agg(F.max("_start").alias("_start"), F.max("_written").alias("_written"))
+    known = materialize(reads.join(keys, "key", "left").withColumn("_written", F.coalesce("_written", F.lit(False))))
+    # A struct tells a written null from a key that is not written yet.
+    later = read_as_of(known.filter("_written"), writes.select("key", "at", F.struct("value").alias("value")))
+    value = F.when(F.col("value").isNull(), F.col("_start")).otherwise(F.col("value.value"))
+    return (known.filter("NOT _written").withColumnRenamed("_start", "value").drop("_written")
+            .unionByName(later.withColumn("value", value).drop("_start", "_written")))

@@ -7,9 +7,9 @@ token issues, and new accounts can log in.
 Only user requests change what other requests read, so they are settled first. They write
 versions of three kinds of keys: the role of a user, the address of a user, and the holder
 of an address. Each request is judged by the versions that it reads; as long as that changes
-the writes, only the requests that read a changed key are judged again. Reads only look
-back, so each round makes a longer stretch of the log right for good. Then the other logs
-read the settled versions as of their own time, and are decided by the rules of their jobs.
+the writes, only the changed keys are read again. Reads only look back, so each round makes
+a longer stretch of the log right for good. Then the other logs read the settled versions as
+of their own time, and are decided by the rules of their jobs.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from hourglass.functions import columns as C
 from hourglass.operators import login_replay, session_replay
-from hourglass.operators.versions import read_as_of
+from hourglass.operators.versions import read_as_of, read_state
 from hourglass.plans import maintenance, tokens
 from hourglass.plans.sessions import rebuild_sessions
 from hourglass.sources import Tables, as_tables
@@ -29,6 +29,8 @@ from hourglass.sources.sinks import Scratch, materialize, output_dir, write_snap
 
 # Requests of the same moment are applied in this order of their logs.
 LOGS = ["user_requests", "project_requests", "token_requests", "login_attempts", "session_commands"]
+# What a user request reads: its actor's role, its target's address, and the holder of the address that it gives.
+READ = ["role", "address", "holder"]
 # Where user ids and project ids occur.
 USER_IDS = {"users": ["id"], "work_sessions": ["user_id"], "reset_tokens": ["user_id"], "user_requests": ["actor_id", "user_id"],
             "project_requests": ["actor_id"], "token_requests": ["actor_id"], "session_commands": ["actor_id", "owner_id"]}
@@ -41,16 +43,17 @@ def moment(log: str) -> Column:
     return F.struct("ts", F.lit(LOGS.index(log)).alias("log"), "seq")
 
 
+# Keys begin with what tells them apart, which sorts them faster.
 def role_of(user) -> Column:
-    return F.concat(F.lit("role "), C.col(user).cast("string"))
+    return F.concat(C.col(user).cast("string"), F.lit(" role"))
 
 
 def address_of(user) -> Column:
-    return F.concat(F.lit("address "), C.col(user).cast("string"))
+    return F.concat(C.col(user).cast("string"), F.lit(" address"))
 
 
 def holder_of(email) -> Column:
-    return F.concat(F.lit("holder "), C.col(email))
+    return F.concat(C.col(email), F.lit(" holder"))
 
 
 def new_ids(t: Tables, places: dict[str, list[str]], requests: DataFrame) -> Column:
@@ -59,12 +62,12 @@ def new_ids(t: Tables, places: dict[str, list[str]], requests: DataFrame) -> Col
     return F.greatest(*largest) + F.col("seq") - requests.agg(F.min("seq")).scalar() + 1
 
 
-def stored_versions(users: DataFrame, at) -> DataFrame:
-    """The versions that the stored users start with."""
+def stored_versions(users: DataFrame) -> DataFrame:
+    """The ``key, value`` pairs that the stored users start with."""
     user = F.col("id").cast("string")
     pairs = F.array(*[F.struct(key.alias("key"), value.alias("value")) for key, value in (
         (role_of("id"), F.col("role")), (address_of("id"), F.col("email")), (holder_of("email"), user))])
-    return users.select(F.explode(pairs).alias("w")).select("w.key", F.lit(None).cast(at).alias("at"), "w.value")
+    return users.select(F.explode(pairs).alias("w")).select("w.key", "w.value")
 
 
 def user_requests(t: Tables) -> DataFrame:
@@ -78,78 +81,73 @@ def user_requests(t: Tables) -> DataFrame:
 
 
 def judge(requests: DataFrame, answers: DataFrame) -> DataFrame:
-    """``requests`` with their ``reason`` and the target's ``address`` before them, by the versions they read."""
-    read = answers.groupBy("seq").agg(*[F.max(F.when(F.col("what") == what, F.col("value"))).alias(f"_{what}")
-                                        for what in ("role", "address", "holder")])
-    taken = F.coalesce(F.col("_holder") != F.col("target").cast("string"), F.lit(False))
-    patched = maintenance.patch_reason(F.coalesce(F.col("_role") == "admin", F.lit(False)), taken)
+    """``requests`` with their ``reason`` and what they write, after ``answers`` replaced some of the values they read.
+
+    ``changed`` lists the keys to which a request writes otherwise than before.
+    """
+    read = answers.groupBy("seq").agg(*[F.max(F.when(F.col("what") == what, F.struct("value"))).alias(f"_{what}") for what in READ])
+    rows = requests.join(read, "seq", "left").withColumns(
+        {what: F.when(F.col(f"_{what}").isNull(), F.col(what)).otherwise(F.col(f"_{what}.value")) for what in READ})
+    taken = F.coalesce(F.col("holder") != F.col("target").cast("string"), F.lit(False))
+    patched = maintenance.patch_reason(F.coalesce(F.col("role") == "admin", F.lit(False)), taken)
     registered = F.coalesce("_field_reason", F.when(taken, "email_taken"))
-    return (requests.join(read, "seq", "left")
-            .withColumn("reason", F.when(F.col("op") == "register", registered).otherwise(patched))
-            .withColumnRenamed("_address", "address").drop("_role", "_holder"))
+    rows = rows.withColumn("reason", F.when(F.col("op") == "register", registered).otherwise(patched)).withColumn("_now", written_by_request())
+    differing = F.array_union(F.array_except("_now", "writes"), F.array_except("writes", "_now"))
+    return rows.withColumn("changed", differing["key"]).withColumn("writes", F.col("_now")).drop("_now", *[f"_{what}" for what in READ])
 
 
-def versions_written(judged: DataFrame) -> DataFrame:
-    """What the accepted requests write: a given role, a given address, its holder, and that the old address is free."""
+def written_by_request() -> Column:
+    """What an accepted request writes: a given role, a given address, its holder, and that the old address is free."""
     user = F.col("target").cast("string")
-    given = F.col("email_c").isNotNull()
+    accepted = F.col("reason").isNull()
+    given = accepted & F.col("email_c").isNotNull()
     left = given & F.col("address").isNotNull() & (F.col("address") != F.col("email_c"))
-    writes = F.array(*[F.when(when, F.struct(key.alias("key"), value.alias("value"))) for when, key, value in (
-        (F.col("role_c").isNotNull(), role_of("target"), F.col("role_c")), (given, address_of("target"), F.col("email_c")),
-        (given, holder_of("email_c"), user), (left, holder_of("address"), F.lit(None).cast("string")))])
-    return (judged.filter("reason IS NULL").select("at", F.explode(writes).alias("w")).filter("w IS NOT NULL")
-            .select("w.key", "at", "w.value"))
+    return F.array_compact(F.array(*[F.when(when, F.struct(key.alias("key"), value.alias("value"))) for when, key, value in (
+        (accepted & F.col("role_c").isNotNull(), role_of("target"), F.col("role_c")), (given, address_of("target"), F.col("email_c")),
+        (given, holder_of("email_c"), user), (left, holder_of("address"), F.lit(None).cast("string")))]))
+
+
+def versions_written(judged: DataFrame) -> DataFrame:
+    return judged.select("at", F.explode("writes").alias("w")).select("w.key", "at", "w.value")
 
 
 def settle_users(t: Tables) -> tuple[DataFrame, DataFrame]:
-    """All user requests with their ``reason``, and every version of the keys that requests read."""
+    """All user requests with their ``reason`` and ``writes``, and the versions that they start from."""
     scratch = Scratch()
     requests = materialize(user_requests(t))
-    stored = materialize(stored_versions(t.users, requests.schema["at"].dataType))
-    wanted = F.array(*[F.struct(F.lit(what).alias("what"), key.alias("key")) for what, key in (
-        ("role", role_of("actor_id")), ("address", address_of("target")), ("holder", holder_of("email_c")))])
-    reads = materialize(requests.select("at", "seq", F.explode(wanted).alias("r")).select("r.key", "at", "seq", "r.what")
-                        .filter(F.col("key").isNotNull()))
-    answers, written = read_as_of(reads, stored.join(reads.select("key").distinct(), "key", "left_semi")), None
+    stored = materialize(stored_versions(t.users))
+    wanted = F.array(*[F.struct(F.lit(what).alias("what"), key.alias("key")) for what, key in zip(
+        READ, (role_of("actor_id"), address_of("target"), holder_of("email_c")))])
+    reads = requests.select("at", "seq", F.explode(wanted).alias("r")).select("r.key", "at", "seq", "r.what").filter(F.col("key").isNotNull())
+    answers = reads.join(stored.groupBy("key").agg(F.max("value").alias("value")), "key", "left")
+    judged = requests.withColumns({what: F.lit(None).cast("string") for what in READ}).withColumn(
+        "writes", F.array().cast("array<struct<key:string,value:string>>"))
     while True:
-        judged = scratch.store(judge(requests, answers))
-        now = scratch.store(versions_written(judged))
-        changed = now if written is None else now.exceptAll(written).unionByName(written.exceptAll(now))
-        changed = scratch.store(changed.select("key").distinct())
+        before, judged = judged, scratch.store(judge(judged, answers))
+        changed = scratch.store(judged.select(F.explode("changed").alias("key")).distinct())
         if changed.isEmpty():
-            return judged, stored.unionByName(now)
-        again = reads.join(changed, "key", "left_semi")
-        versions = stored.unionByName(now).join(changed, "key", "left_semi")
-        found = scratch.store(answers.join(changed, "key", "left_anti").unionByName(read_as_of(again, versions)))
-        scratch.drop(answers, written, judged, changed)
-        answers, written = found, now
-
-
-def roles_and_holders(t: Tables, versions: DataFrame) -> DataFrame:
-    """``log, seq, role, holder``: the actor's role and the typed address's account at the time of each other request."""
-    reads = [(name, role_of("actor_id")) for name in LOGS if name not in ("user_requests", "login_attempts")]
-    reads += [(name, F.when(C.email_key("email") != "", holder_of(C.email_key("email")))) for name in ("token_requests", "login_attempts")]
-    asked = None
-    for name, key in reads:
-        one = t.log(name).select(key.alias("key"), moment(name).alias("at")).filter(F.col("key").isNotNull())
-        asked = one if asked is None else asked.unionByName(one)
-    read = read_as_of(asked, versions).groupBy("at.log", "at.seq").agg(
-        F.max(F.when(F.col("key").startswith("role "), F.col("value"))).alias("role"),
-        F.max(F.when(F.col("key").startswith("holder "), F.col("value"))).cast("long").alias("holder"))
-    return materialize(read)
-
-
-def known_at(requests: DataFrame, known: DataFrame, log: str) -> DataFrame:
-    return requests.join(known.filter(F.col("log") == LOGS.index(log)).drop("log"), "seq", "left")
-
-
-def apply_project_requests(t: Tables, known: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Outcomes of all project requests, and the projects after them."""
+            return judged, stored
+        start = stored.select("key", F.lit(None).cast(requests.schema["at"].dataType).alias("at"), "value")
+        answers = read_as_of(reads.join(changed, "key", "left_semi"),
+                             start.unionByName(versions_written(judged)).join(changed, "key", "left_semi"))
+        scratch.drop(before, changed)
+
+
+def with_versions(requests: DataFrame, log: str, name: str, key: Column, stored: DataFrame, written: DataFrame) -> DataFrame:
+    """``requests`` of a log with the value that ``key`` has at the time of each, as ``name``."""
+    reads = requests.withColumns({"key": key, "at": moment(log)}).drop("seq", "ts")
+    kind = F.col("key").endswith(f" {name}")
+    read = read_state(reads, stored.filter(kind), written.filter(kind))
+    return read.select("at.seq", "at.ts", *[c for c in requests.columns if c not in ("seq", "ts")], F.col("value").alias(name))
+
+
+def apply_project_requests(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """Outcomes of all project requests, which bring the ``role`` of their actor, and the projects after them."""
     creations = maintenance.project_creations(t)
-    created = materialize(known_at(creations, known, "project_requests").select(
+    created = materialize(creations.select(
         "seq", "ts", new_ids(t, PROJECT_IDS, creations).alias("id"), "name_c", "status_id",
         maintenance.creation_reason(F.col("role")).alias("reason")))
-    patched = materialize(known_at(maintenance.project_patch_requests(t), known, "project_requests").select(
+    patched = materialize(maintenance.project_patch_requests(t).select(
         "seq", "ts", F.col("project_id").alias("id"), "name_c", "status_id", maintenance.project_patch_reason(F.col("role")).alias("reason")))
     last = patched.filter("reason IS NULL").groupBy("id").agg(*[last_given(c) for c in ("name_c", "status_id")])
     projects = t.projects.join(last.withColumnRenamed("status_id", "_status"), "id", "left").select(
@@ -164,12 +162,13 @@ def last_given(column: str) -> Column:
     return F.max(F.when(F.col(column).isNotNull(), F.struct("ts", "seq", column)))[column].alias(column)
 
 
-def apply_token_requests(t: Tables, known: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def apply_token_requests(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Outcomes of all token requests, the ledger after them, and ``id, ts`` of the users of accepted redemptions.
 
+    Requests bring the ``role`` of their actor and the ``holder`` of their address.
     A token that is issued later is unknown to a redemption, as the ledger has no such entry yet.
     """
-    issues = known_at(t.token_requests.filter("op = 'issue'"), known, "token_requests").withColumn("_key", C.email_key("email"))
+    issues = t.token_requests.filter("op = 'issue'").withColumn("_key", C.email_key("email"))
     base = t.reset_tokens.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
     issues = materialize(issues.select(
         "seq", "ts", (base + F.col("seq") - issues.agg(F.min("seq")).scalar() + 1).alias("id"), F.col("holder").alias("user_id"),
@@ -196,20 +195,20 @@ def apply_token_requests(t: Tables, known: DataFrame) -> tuple[DataFrame, DataFr
     return outcomes, ledger, redeemed.filter("reason IS NULL").select(F.col("user_id").alias("id"), "ts")
 
 
-def apply_logins(t: Tables, known: DataFrame, users: DataFrame, requests: DataFrame) -> DataFrame:
-    """Every login attempt with its outcome and the lock state it leaves; ``users`` holds new accounts too."""
-    attempts = known_at(t.login_attempts, known, "login_attempts").withColumn("at", moment("login_attempts"))
+def apply_logins(attempts: DataFrame, users: DataFrame, requests: DataFrame) -> DataFrame:
+    """Every login attempt with its outcome and the lock state it leaves.
+
+    ``attempts`` bring the ``holder`` of their address; ``users`` holds new accounts too.
+    """
     activity = (requests.filter("reason IS NULL AND op = 'patch' AND is_active IS NOT NULL")
                 .select(F.col("target").alias("key"), "at", F.col("is_active").alias("value")))
-    activity = activity.unionByName(users.select(
-        F.col("id").alias("key"), F.lit(None).cast(activity.schema["at"].dataType).alias("at"), F.col("is_active").alias("value")))
-    state = users.select(F.col("id").alias("user_id"), F.col("is_locked").alias("stored_locked"),
+    state = users.select(F.col("id").alias("key"), F.col("is_locked").alias("stored_locked"),
                          F.col("failed_attempts").alias("stored_failed"), F.col("last_failed_login").alias("stored_last"))
-    resolved = (read_as_of(attempts.select(F.col("holder").alias("key"), "at", "password_ok"), activity)
-                .select("at.seq", "at.ts", F.col("key").alias("user_id"), "password_ok",
-                        F.when(F.col("key").isNull(), "unknown").when(~F.coalesce("value", F.lit(False)), "inactive").alias("static_outcome"))
-                .join(state, "user_id", "left"))
-    return materialize(login_replay.decide(materialize(resolved)))
+    reads = attempts.select(F.col("holder").cast("long").alias("key"), moment("login_attempts").alias("at"), "password_ok").join(state, "key", "left")
+    resolved = read_state(reads, users.select(F.col("id").alias("key"), F.col("is_active").alias("value")), activity).select(
+        "at.seq", "at.ts", F.col("key").alias("user_id"), "password_ok", "stored_locked", "stored_failed", "stored_last",
+        F.when(F.col("key").isNull(), "unknown").when(~F.coalesce("value", F.lit(False)), "inactive").alias("static_outcome"))
+    return materialize(login_replay.decide(resolved))
 
 
 def replay_all_requests(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:
@@ -221,17 +220,22 @@ def replay_all_requests(spark: SparkSession, source, out_dir: str | None = None)
     """
     t = as_tables(spark, source)
     out = output_dir(spark, out_dir, "replay_all_requests")
-    requests, versions = settle_users(t)
+    requests, stored = settle_users(t)
     accepted = requests.filter("reason IS NULL")
     joined = accepted.filter("op = 'register'").select(
         F.col("target").alias("user_id"), F.col("name_c").alias("name"), F.col("email_c").alias("stored_email"), "ts")
     users = materialize(t.users.unionByName(maintenance.new_accounts(joined)))
-    known = roles_and_holders(t, versions)
-
-    project_outcomes, projects = apply_project_requests(t, known)
-    token_outcomes, ledger, redeemers = apply_token_requests(t, known)
-    logins = apply_logins(t, known, users, requests)
-    commands = materialize(known_at(t.session_commands, known, "session_commands").drop("holder").withColumnRenamed("role", "actor_role"))
+    versions = stored, versions_written(requests)
+    typed = F.when(C.email_key("email") != "", holder_of(C.email_key("email")))
+
+    by_role = {name: with_versions(t.log(name), name, "role", role_of("actor_id"), *versions)
+               for name in ("project_requests", "token_requests", "session_commands")}
+    known = t.with_frames(project_requests=by_role["project_requests"], token_requests=with_versions(
+        by_role["token_requests"], "token_requests", "holder", typed, *versions).withColumn("holder", F.col("holder").cast("long")))
+    project_outcomes, projects = apply_project_requests(known)
+    token_outcomes, ledger, redeemers = apply_token_requests(known)
+    logins = apply_logins(with_versions(t.login_attempts, "login_attempts", "holder", typed, *versions), users, requests)
+    commands = by_role["session_commands"].withColumnRenamed("role", "actor_role")
     decided = materialize(session_replay.replay(commands, t.work_sessions, t.users, t.projects))
 
     outcomes = {"user_requests": requests, "project_requests": project_outcomes, "token_requests": token_outcomes,

@@ -13,6 +13,7 @@ from hourglass.functions import columns as C
 from hourglass.functions.request_body import decode
 from hourglass.operators.intervals import merge_intervals, overlapping_pairs
 from hourglass.operators.quantiles import exact_quantiles
+from hourglass.operators import versions
 from hourglass.operators.scan import global_position, prefix_max, prefix_sums
 from hourglass.plans import activity
 from hourglass.sources import Tables, schemas
@@ -207,3 +208,20 @@ def test_scans_keep_every_row_when_range_bounds_are_sampled_poorly(spark):
         assert later.count() == 29_999
     finally:
         spark.conf.unset(name)
+
+
+def test_only_reads_of_written_keys_are_put_in_order(spark, monkeypatch):
+    # Made-up keys: of 50 stored ones only k1 is written later, and "new" has no stored value.
+    in_order = []
+    scan = versions.prefix_max
+    monkeypatch.setattr(versions, "prefix_max", lambda rows, *rest: in_order.append(rows.count()) or scan(rows, *rest))
+    keys = [f"k{i}" for i in range(50)] + ["new", "missing", None]
+    reads = spark.createDataFrame([(k, at, f"{k} {at}") for k in keys for at in (1, 3, 5)], "key string, at int, note string")
+    stored = spark.createDataFrame([(f"k{i}", f"v{i}") for i in range(50)], "key string, value string")
+    writes = spark.createDataFrame([("k1", 2, None), ("k1", 4, "w"), ("new", 2, "n")], "key string, at int, value string")
+    got = {(r.key, r.at): (r.note, r.value) for r in versions.read_state(reads, stored, writes).collect()}
+    start = {f"k{i}": f"v{i}" for i in range(50)}
+    expected = {(k, at): (f"{k} {at}", start.get(k)) for k in keys for at in (1, 3, 5)}
+    expected |= {("k1", 3): ("k1 3", None), ("k1", 5): ("k1 5", "w"), ("new", 3): ("new 3", "n"), ("new", 5): ("new 5", "n")}
+    assert got == expected
+    assert in_order == [6 + 3]
